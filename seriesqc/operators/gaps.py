@@ -8,12 +8,11 @@ Three notions of "missing" are kept apart:
   neither break nor lengthen a run;
 * holes are dates with no row at all between a series' first and last date.
 
-Calendar logic never materialises a dense calendar for counting.  Per
-series-year the distinct valid dates (at most 366) are collected, December 31
-of the previous year and January 1 of the next are added as sentinels, and
-each pair of neighbours ``(p, n)`` bounds a gap ``p + 1 .. n - 1``.  The sets
-are collected with partial (map-side) aggregation, so a station that holds a
-large share of all rows never lands whole in one task.
+Calendar logic never shuffles one row per day.  Each series-year's days are
+folded into a 366-bit bitmap (six ``bit_or`` aggregates over 64-bit words):
+the buffers are fixed-width, combine map-side and ignore repeated rows, so a
+station holding a large share of all rows never lands whole in one task.  The
+small per-series-year bitmaps are then decoded into runs of unset days.
 """
 
 from __future__ import annotations
@@ -24,63 +23,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesqc import SERIES_KEY
-from seriesqc.functions import days_in_year, year_end, year_start
-
-_GAP_STRUCT = "struct<gap_start:date,gap_end:date,gap_days:int>"
-
-
-def _neighbour_gaps(sorted_dates: F.Column) -> F.Column:
-    """Array of (gap_start, gap_end, gap_days) between neighbouring sorted dates, gaps only."""
-    n = F.size(sorted_dates)
-    prev = F.slice(sorted_dates, 1, n - 1)
-    nxt = F.slice(sorted_dates, 2, n - 1)
-    pairs = F.zip_with(
-        prev,
-        nxt,
-        lambda p, q: F.struct(
-            F.date_add(p, 1).alias("gap_start"),
-            F.date_sub(q, 1).alias("gap_end"),
-            (F.datediff(q, p) - 1).alias("gap_days"),
-        ),
-    )
-    return F.filter(F.when(n >= 2, pairs), lambda g: g["gap_days"] > 0)
+from seriesqc.functions import days_in_year, gap_alert, year_end, year_start
+from seriesqc.functions.bitmaps import WORDS, runs_as_rows, span_holes, year_runs, year_summary
 
 
-def _longest(gaps: F.Column) -> F.Column:
-    """The longest gap of an array, earliest start on ties; null for an empty array."""
-    keyed = F.transform(
-        gaps, lambda g: F.struct((-g["gap_days"]).alias("neg"), g["gap_start"].alias("s"), g["gap_end"].alias("e"))
-    )
-    return F.array_min(keyed)
+def _day_bitmap_aggs(condition: F.Column, prefix: str) -> list[F.Column]:
+    """Aggregates OR-ing bit ``day-of-year`` of each dated row meeting ``condition`` into six longs."""
+    doy = F.datediff(F.col("obs_date"), year_start("year"))
+    hit = condition & F.col("obs_date").isNotNull()
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (doy % 64).cast("int"))
+    return [
+        F.coalesce(F.bit_or(F.when(hit & (F.floor(doy / 64) == w), bit)), F.lit(0).cast("long")).alias(f"{prefix}{w}")
+        for w in range(WORDS)
+    ]
 
 
-def valid_days_by_year(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Per series-year with any row: the sorted distinct valid dates of that year.
+def year_bitmaps(obs: DataFrame, keys: Sequence[str] = SERIES_KEY, valid_only: bool = True) -> DataFrame:
+    """Per series-year with any row: bitmap words ``w0..w5`` of its valid (or dated) days.
 
     Rows with a null value or an impossible date still make the series-year
-    present, so the set is collected with a conditional expression rather than
-    after a filter.
+    present; only qualifying rows set a day's bit.
     """
-    valid = F.when(F.col("value").isNotNull(), F.col("obs_date"))
-    return obs.groupBy(*keys, "year").agg(F.array_sort(F.collect_set(valid)).alias("valid_days"))
+    cond = F.col("value").isNotNull() if valid_only else F.lit(True)
+    return obs.groupBy(*keys, "year").agg(*_day_bitmap_aggs(cond, "w"))
 
 
-def _with_year_gaps(per_year: DataFrame) -> DataFrame:
-    jan1 = year_start("year")
-    dec31 = year_end("year")
-    bounded = F.array_sort(
-        F.concat(F.col("valid_days"), F.array(F.date_sub(jan1, 1), F.date_add(dec31, 1)))
-    )
-    return per_year.withColumn("_ndays", days_in_year("year")).withColumn("_gaps", _neighbour_gaps(bounded))
+def _words() -> list[F.Column]:
+    return [F.col(f"w{i}") for i in range(WORDS)]
+
+
+def _set_days() -> F.Column:
+    total = F.bit_count(F.col("w0"))
+    for i in range(1, WORDS):
+        total = total + F.bit_count(F.col(f"w{i}"))
+    return total
 
 
 def calendar_completeness(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Per series-year: share of the 365 or 366 calendar days without a valid value."""
-    per_year = valid_days_by_year(obs, keys)
     n = days_in_year("year")
-    return per_year.select(
-        *keys, "year", ((n - F.size("valid_days")) / n).cast("double").alias("missing_rate")
-    )
+    return year_bitmaps(obs, keys).select(*keys, "year", ((n - _set_days()) / n).cast("double").alias("missing_rate"))
 
 
 def annual_continuity(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -92,23 +74,33 @@ def annual_continuity(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataF
     year without a gap gives ``(0, null, null)``.  A year with no rows at all
     gives no row.
     """
-    g = _with_year_gaps(valid_days_by_year(obs, keys))
-    best = _longest(F.col("_gaps"))
-    return g.select(
-        *keys,
-        "year",
-        ((F.col("_ndays") - F.size("valid_days")) / F.col("_ndays")).cast("double").alias("missing_rate"),
-        F.coalesce(-best["neg"], F.lit(0)).cast("int").alias("max_gap"),
-        best["s"].alias("gap_start"),
-        best["e"].alias("gap_end"),
+    n = days_in_year("year")
+    s = F.col("_s")
+    start = F.when(s["max_gap"] > 0, F.date_add(year_start("year"), s["gap_offset"]))
+    return (
+        year_bitmaps(obs, keys)
+        .withColumn("_s", year_summary(F.col("year"), _words()))
+        .select(
+            *keys,
+            "year",
+            ((n - s["set_days"]) / n).cast("double").alias("missing_rate"),
+            s["max_gap"].alias("max_gap"),
+            start.alias("gap_start"),
+            F.date_add(start, s["max_gap"] - 1).alias("gap_end"),
+        )
     )
 
 
 def calendar_gaps(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """One row per run of days of a series-year with no valid value, cut at year ends."""
-    g = _with_year_gaps(valid_days_by_year(obs, keys))
-    return g.select(*keys, "year", F.explode("_gaps").alias("g")).select(
-        *keys, "year", "g.gap_start", "g.gap_end", "g.gap_days"
+    runs = year_bitmaps(obs, keys).select(*keys, "year", F.inline(runs_as_rows(year_runs(F.col("year"), _words()))))
+    start = F.date_add(year_start("year"), F.col("offset"))
+    return runs.select(
+        *keys,
+        "year",
+        start.alias("gap_start"),
+        F.date_add(start, F.col("length") - 1).alias("gap_end"),
+        F.col("length").alias("gap_days"),
     )
 
 
@@ -122,42 +114,62 @@ def year_calendar(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame
 
 def missing_calendar_days(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Every day of each series-year with rows that has no valid value."""
-    per_year = valid_days_by_year(obs, keys)
-    days = F.array_except(F.sequence(year_start("year"), year_end("year")), F.col("valid_days"))
-    return per_year.select(*keys, "year", F.explode(days).alias("day_date"))
+    gaps = calendar_gaps(obs, keys)
+    return gaps.select(*keys, "year", F.explode(F.sequence("gap_start", "gap_end")).alias("day_date"))
 
 
-def _series_dates(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series with rows: sorted distinct real dates of its rows, value null or not.
+def _series_holes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series with rows: holes (runs of days without any row) inside its own span.
 
-    The set is bounded by the calendar span of the series (at most 366 dates
-    per year), not by the number of rows.
+    Each series gathers one bitmap per year with rows (bounded by its number
+    of years) and the decoder lays them on one line from its first to its
+    last year; missing years count as empty.
     """
-    return obs.groupBy(*keys).agg(F.array_sort(F.collect_set("obs_date")).alias("dates"))
+    per_year = year_bitmaps(obs, keys, valid_only=False)
+    years = per_year.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("year", F.array(*_words()).alias("w")))).alias("_y")
+    )
+    year_list = F.transform("_y", lambda y: y["year"])
+    word_list = F.flatten(F.transform("_y", lambda y: y["w"]))
+    return years.select(
+        *keys,
+        year_start(F.col("_y")[0]["year"]).alias("_origin"),
+        span_holes(year_list, word_list).alias("_h"),
+    )
+
+
+def _hole_rows(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    holes = _series_holes(obs, keys).select(*keys, "_origin", F.inline(runs_as_rows(F.col("_h"))))
+    start = F.date_add("_origin", F.col("offset"))
+    return holes.select(
+        *keys, start.alias("gap_start"), F.date_add(start, F.col("length") - 1).alias("gap_end"), F.col("length").alias("gap_days")
+    )
 
 
 def missing_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Dates with no row strictly between a series' first and last dated row."""
-    holes = _series_dates(obs, keys).select(*keys, F.explode(_neighbour_gaps(F.col("dates"))).alias("h"))
-    return holes.select(*keys, F.explode(F.sequence("h.gap_start", "h.gap_end")).alias("absent_date"))
+    holes = _hole_rows(obs, keys)
+    return holes.select(*keys, F.explode(F.sequence("gap_start", "gap_end")).alias("absent_date"))
 
 
 def max_date_gap(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Longest run of absent dates inside each series' span; 0 when there is none."""
-    d = _series_dates(obs, keys)
-    lengths = F.transform(_neighbour_gaps(F.col("dates")), lambda g: g["gap_days"])
-    return d.select(*keys, F.coalesce(F.array_max(lengths), F.lit(0)).cast("int").alias("max_gap"))
+    h = _series_holes(obs, keys)
+    return h.select(*keys, F.coalesce(F.array_max("_h.lengths"), F.lit(0)).cast("int").alias("max_gap"))
 
 
 def longest_interior_gap(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Longest hole of each series with its first and last day; (0, null, null) if none."""
-    d = _series_dates(obs, keys)
-    best = _longest(_neighbour_gaps(F.col("dates")))
-    return d.select(
+    h = _series_holes(obs, keys)
+    best = F.array_min(
+        F.transform(runs_as_rows(F.col("_h")), lambda r: F.struct((-r["length"]).alias("neg"), r["offset"].alias("off")))
+    )
+    start = F.date_add("_origin", best["off"])
+    return h.select(
         *keys,
         F.coalesce(-best["neg"], F.lit(0)).cast("int").alias("gap_days"),
-        best["s"].alias("gap_start"),
-        best["e"].alias("gap_end"),
+        start.alias("gap_start"),
+        F.date_add(start, -best["neg"] - 1).alias("gap_end"),
     )
 
 
@@ -173,10 +185,10 @@ def daily_counts(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
         .agg(
             F.count("value").alias("n_valid"),
             F.count_if(F.col("value").isNull()).alias("n_null"),
+            F.min("value").alias("v_lo"),
+            F.max("value").alias("v_hi"),
         )
     )
-
-
 def _numbered_days(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     daily = daily_counts(obs, keys)
     w = Window.partitionBy(*keys).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -206,33 +218,80 @@ def null_runs(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     )
 
 
-def longest_null_run(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Longest null run per series with a dated row; ``(0, null, null)`` when none.
+def _runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series with a dated row: its longest null run and the dates of its extreme values.
 
-    Ties go to the earliest run.  Series without null rows keep a row because
-    the aggregation runs over all dated days, not only the null ones.
+    Both come from the per-day counts in date order, so the raw rows are only
+    reduced with fixed-width hash aggregates; the ordered steps run over at
+    most one row per series-day, grouped on the window's own partitioning.
     """
     has_null = F.col("n_null") > 0
-    runs = (
+    per_run = (
         _numbered_days(obs, keys)
         .groupBy(*keys, "_run")
         .agg(
             F.sum("n_null").cast("long").alias("n_rows"),
             F.min(F.when(has_null, F.col("obs_date"))).alias("run_start"),
             F.max(F.when(has_null, F.col("obs_date"))).alias("run_end"),
+            F.min(F.when(F.col("v_lo").isNotNull(), F.struct(F.col("v_lo").alias("k"), F.col("obs_date").alias("d")))).alias("lo"),
+            F.min(F.when(F.col("v_hi").isNotNull(), F.struct((-F.col("v_hi")).alias("k"), F.col("obs_date").alias("d")))).alias("hi"),
         )
     )
-    best = runs.groupBy(*keys).agg(
+    best = per_run.groupBy(*keys).agg(
         F.min(
             F.when(
                 F.col("n_rows") > 0,
                 F.struct((-F.col("n_rows")).alias("neg"), F.col("run_start").alias("s"), F.col("run_end").alias("e")),
             )
-        ).alias("b")
+        ).alias("b"),
+        F.min("lo").alias("lo"),
+        F.min("hi").alias("hi"),
     )
     return best.select(
         *keys,
         F.coalesce(-F.col("b.neg"), F.lit(0)).cast("long").alias("run_length"),
         F.col("b.s").alias("run_start"),
         F.col("b.e").alias("run_end"),
+        F.col("lo.d").alias("date_min"),
+        F.col("hi.d").alias("date_max"),
+    )
+
+
+def longest_null_run(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Longest null run per series with a dated row; ``(0, null, null)`` when none.
+
+    Ties go to the earliest run.  Series without null rows keep a row because
+    the aggregation runs over all dated days, not only the null ones.
+    """
+    return _runs_and_extremes(obs, keys).select(*keys, "run_length", "run_start", "run_end")
+
+
+def gap_alerts(
+    obs: DataFrame, run_threshold: int = 7, gap_threshold: int = 10, keys: Sequence[str] = SERIES_KEY
+) -> DataFrame:
+    """Outage alerts of two kinds.
+
+    ``null_run``: a series whose longest null run is longer than
+    ``run_threshold`` rows (year is null).  ``calendar_gap``: a series-year
+    whose longest calendar gap is longer than ``gap_threshold`` days.  A length
+    equal to its threshold raises nothing.
+    """
+    runs = longest_null_run(obs, keys).where(gap_alert("run_length", run_threshold))
+    run_rows = runs.select(
+        F.lit("null_run").alias("kind"),
+        *keys,
+        F.lit(None).cast("int").alias("year"),
+        F.col("run_length").cast("long").alias("length"),
+        F.col("run_start").alias("start"),
+        F.col("run_end").alias("end"),
+    )
+    cont = annual_continuity(obs, keys).where(gap_alert("max_gap", gap_threshold))
+    gap_rows = cont.select(
+        F.lit("calendar_gap").alias("kind"),
+        *keys,
+        "year",
+        F.col("max_gap").cast("long").alias("length"),
+        F.col("gap_start").alias("start"),
+        F.col("gap_end").alias("end"),
     )
+    return run_rows.unionByName(gap_rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesqc import SERIES_KEY
 from seriesqc.functions import pct_from_counts, quality_grade, severity_level
-from seriesqc.operators.gaps import longest_null_run
+from seriesqc.operators.gaps import _runs_and_extremes
 from seriesqc.operators.joins import bounded_broadcast, null_safe_join
 
 
@@ -53,17 +53,15 @@ def value_statistics(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFr
     )
 
 
-def _extreme_structs():
-    lo = F.min(F.when(_dated_value(), F.struct(F.col("value").alias("k"), F.col("obs_date").alias("d"))))
-    hi = F.min(F.when(_dated_value(), F.struct((-F.col("value")).alias("k"), F.col("obs_date").alias("d"))))
-    return lo, hi
-
-
 def extreme_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Earliest date of the smallest and of the largest value (dated rows only)."""
-    lo, hi = _extreme_structs()
-    agg = obs.groupBy(*keys).agg(lo.alias("_lo"), hi.alias("_hi"))
-    return agg.select(*keys, F.col("_lo.d").alias("date_min"), F.col("_hi.d").alias("date_max"))
+    """Earliest date of the smallest and of the largest value (dated rows only).
+
+    Values are first reduced to a minimum and maximum per series-day with
+    fixed-width hash aggregates; ties between days go to the earliest day.
+    """
+    series = obs.select(*keys).distinct()
+    ext = _runs_and_extremes(obs, keys).select(*keys, "date_min", "date_max")
+    return null_safe_join(series, ext, list(keys), "left")
 
 
 def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -74,11 +72,10 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     second, small aggregation per series combines the years: sums, minima,
     maxima and the yearly breakdown array, and the exact pooled deviation
     (Chan's parallel formula), so that values are never summed as squares.
-    The longest null run comes from its own per-day plan and is joined on the
-    series key.
+    The longest null run and the dates of the extreme values come from one
+    per-day plan in date order and are joined on the series key.
     """
     v = F.col("value")
-    lo, hi = _extreme_structs()
     yearly = obs.groupBy(*keys, "year").agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count(v).alias("n_present"),
@@ -90,8 +87,6 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
         F.max(v).alias("v_max"),
         F.avg(v).alias("y_mean"),
         (F.var_pop(v) * F.count(v)).alias("y_m2"),
-        lo.alias("lo"),
-        hi.alias("hi"),
     )
     yearly = yearly.withColumn("n_missing", F.col("n_total") - F.col("n_present")).withColumn(
         "pct_miss", pct_from_counts("n_missing", "n_total")
@@ -105,8 +100,6 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
         F.max("last_obs").alias("last_obs"),
         F.min("v_min").alias("v_min_raw"),
         F.max("v_max").alias("v_max_raw"),
-        F.min("lo").alias("lo"),
-        F.min("hi").alias("hi"),
         F.collect_list(
             F.when(F.col("n_present") > 0, F.struct(F.col("n_present").alias("n"), "y_mean", "y_m2"))
         ).alias("moments"),
@@ -146,12 +139,10 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
         F.bround("v_max_raw", 2).alias("v_max"),
         F.bround(F.when(n > 0, mean), 2).alias("v_mean"),
         F.bround(F.when(n > 1, F.sqrt(m2 / (n - 1))), 2).alias("v_sd"),
-        F.col("lo.d").alias("date_min"),
-        F.col("hi.d").alias("date_max"),
         severity_level(pct).alias("severity"),
         "annual",
     )
-    runs = longest_null_run(obs, keys)
+    runs = _runs_and_extremes(obs, keys)
     joined = null_safe_join(card, runs, list(keys), "left")
     return joined.select(
         *keys,

@@ -56,3 +56,8 @@ def null_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_null_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest run of consecutive null-valued rows per series, with its dates."""
     return gaps.longest_null_run(observation_rows(spark, data_dir))
+
+
+def gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outage alerts: long null runs per series and long calendar gaps per series-year."""
+    return gaps.gap_alerts(observation_rows(spark, data_dir))

@@ -11,9 +11,9 @@ WITH tok AS (
 ),
 upload AS (
   SELECT station_type, station_name,
-         CAST(trunc(CASE WHEN regexp_full_match(y, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(y) AS DOUBLE) END) AS INTEGER) AS year,
-         CAST(trunc(CASE WHEN regexp_full_match(m, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(m) AS DOUBLE) END) AS INTEGER) AS month,
-         CAST(trunc(CASE WHEN regexp_full_match(d, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(d) AS DOUBLE) END) AS INTEGER) AS day,
+         TRY_CAST(trunc(CASE WHEN regexp_full_match(y, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(y) AS DOUBLE) END) AS INTEGER) AS year,
+         TRY_CAST(trunc(CASE WHEN regexp_full_match(m, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(m) AS DOUBLE) END) AS INTEGER) AS month,
+         TRY_CAST(trunc(CASE WHEN regexp_full_match(d, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(d) AS DOUBLE) END) AS INTEGER) AS day,
          parameter,
          CASE WHEN regexp_full_match(v, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(v) AS DOUBLE) END AS value,
          Commentaire
