@@ -18,6 +18,11 @@ from seriesqc.functions.numeric import (
 )
 from seriesqc.functions.labels import (
     cell_text,
+    days_text,
+    display_count,
+    display_or_dash,
+    percent_text,
+    two_digits,
     gap_alert,
     month_label_en,
     month_label_fr,
@@ -34,6 +39,11 @@ from seriesqc.functions.labels import (
 __all__ = [
     "build_date",
     "cell_text",
+    "days_text",
+    "display_count",
+    "display_or_dash",
+    "percent_text",
+    "two_digits",
     "days_in_month",
     "days_in_year",
     "format_date_dmy",

@@ -118,3 +118,33 @@ def cell_text(pct) -> Column:
         p.cast("decimal(20,1)").cast("string")
     )
     return F.concat(text, F.lit("%"))
+
+
+# Text shown for a missing figure.
+MISSING_TEXT = "-"
+
+
+def display_count(n) -> Column:
+    """Whole number with thousands grouped by spaces: 338688 -> '338 688'."""
+    return F.translate(F.format_number(_col(n).cast("long"), 0), ",", " ")
+
+
+def display_or_dash(text) -> Column:
+    """The text, or a dash when it is null."""
+    return F.coalesce(_col(text), F.lit(MISSING_TEXT))
+
+
+def days_text(n) -> Column:
+    """Number of days with the French unit: '1 jour', '3 jours'."""
+    c = _col(n)
+    return F.concat(c.cast("string"), F.when(c > 1, F.lit(" jours")).otherwise(F.lit(" jour")))
+
+
+def percent_text(pct) -> Column:
+    """One-decimal percentage with a percent sign: 6.2 -> '6.2%'."""
+    return F.concat(F.format_string("%.1f", _col(pct)), F.lit("%"))
+
+
+def two_digits(n) -> Column:
+    """Zero-padded two-digit number, for month and day keys: 5 -> '05'."""
+    return F.format_string("%02d", _col(n))

@@ -84,3 +84,32 @@ def attach_station_metadata(
     attrs = bounded_broadcast(attrs, max_broadcast_rows)
     joined = normalized.join(attrs, normalized["station_name"] == attrs["_reg_name"], "left")
     return joined.select(*OBSERVATION_COLUMNS, "lon", "lat", "elevation_m", "admin_area")
+
+
+def register_mismatches(export: DataFrame, register: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Station identities in the export that disagree with the register.
+
+    One row per distinct ``(gh_id, name)`` of the export that is not exactly
+    the register's: ``code_not_in_register`` when the code is unknown,
+    ``name_case_or_space`` when the names agree once trimmed and lower-cased,
+    ``name_differs`` otherwise.  ``n_rows`` counts the export rows concerned.
+    Names are compared exactly, as the completeness jobs group them, so each
+    mismatch is a station that those jobs report under another name.
+    """
+    pairs = export.groupBy("gh_id", "name").agg(F.count(F.lit(1)).alias("n_rows"))
+    reg = bounded_broadcast(
+        register.select(F.col("gh_id").alias("_gid"), F.col("name").alias("register_name")), max_broadcast_rows
+    )
+    joined = pairs.join(reg, pairs["gh_id"] == reg["_gid"], "left")
+    def fold(c):
+        return F.lower(F.trim(c))
+
+    issue = (
+        F.when(F.col("_gid").isNull(), F.lit("code_not_in_register"))
+        .when(F.col("name").eqNullSafe(F.col("register_name")), F.lit(None).cast("string"))
+        .when(fold(F.col("name")) == fold(F.col("register_name")), F.lit("name_case_or_space"))
+        .otherwise(F.lit("name_differs"))
+    )
+    return joined.select(
+        "gh_id", F.col("name").alias("export_name"), "register_name", issue.alias("issue"), "n_rows"
+    ).where(F.col("issue").isNotNull())

@@ -115,3 +115,8 @@ def upload_monthly_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stations and elements of an ingested upload."""
     return S.dataset_summary(_ingested_upload(spark, data_dir))
+
+
+def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export station codes and names that disagree with the station register."""
+    return O.register_mismatches(export_table(spark, data_dir), register_table(spark, data_dir))

@@ -6,6 +6,7 @@ from seriesqc.sources.tables import (
     REGISTER_SCHEMA,
     REQUESTS_SCHEMA,
     read_export,
+    read_export_csv,
     read_parameter_codes,
     read_register,
     read_requests,
@@ -19,6 +20,7 @@ __all__ = [
     "REGISTER_SCHEMA",
     "REQUESTS_SCHEMA",
     "read_export",
+    "read_export_csv",
     "read_parameter_codes",
     "read_register",
     "read_requests",

@@ -88,3 +88,40 @@ def read_upload_table(spark: SparkSession, path: str) -> DataFrame:
     job of :func:`seriesqc.sources.upload.ingest_upload`.
     """
     return spark.read.parquet(path)
+
+
+# Column names of a raw database export written as CSV, and their names in the export table.
+RAW_EXPORT_COLUMNS = {
+    "GH_ID": "gh_id",
+    "NAME": "name",
+    "EG_EL_ABBREVIATION": "el_abbreviation",
+    "YEAR": "year",
+    "MONTH": "month",
+    "DAY": "day",
+    "VALUE": "value",
+}
+
+
+def read_export_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """A raw export saved as headed CSV, in the export table's names and types.
+
+    Columns other than the seven used are dropped; the load time is null.
+    Text is read as is (no trimming); numbers that do not parse become null.
+    """
+    from pyspark.sql import functions as F
+
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    cols = []
+    for src, dst in RAW_EXPORT_COLUMNS.items():
+        target = EXPORT_SCHEMA[dst].dataType
+        c = F.col(src)
+        cols.append((c.try_cast(target) if dst in ("year", "month", "day", "value") else c).alias(dst))
+    cols.append(F.lit(None).cast(T.TimestampNTZType()).alias("loaded_at"))
+    return raw.select(*cols)

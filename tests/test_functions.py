@@ -53,3 +53,24 @@ def test_month_labels_out_of_range_are_null(spark):
     got = values(spark, [(1,), (8,), (12,), (0,), (13,)], "m int", month_label_fr("m"))
     assert got == ["Jan", "Aoû", "Déc", None, None]
     assert values(spark, [(2,)], "m int", F.lit(1)) == [1]
+
+
+def test_display_helpers(spark):
+    from seriesqc.functions import days_text, display_count, display_or_dash, percent_text, two_digits
+
+    assert values(spark, [(338688,), (12,)], "n long", display_count("n")) == ["338 688", "12"]
+    assert values(spark, [("a",), (None,)], "s string", display_or_dash("s")) == ["a", "-"]
+    assert values(spark, [(1,), (3,)], "n int", days_text("n")) == ["1 jour", "3 jours"]
+    assert values(spark, [(6.2,)], "p double", percent_text("p")) == ["6.2%"]
+    assert values(spark, [(5,)], "n int", two_digits("n")) == ["05"]
+
+
+def test_raw_export_csv_reader(spark, tmp_path):
+    from seriesqc.sources import read_export_csv
+
+    path = tmp_path / "raw.csv"
+    # Made-up export lines for the test.
+    path.write_text("GH_ID,NAME,EG_EL_ABBREVIATION,YEAR,MONTH,DAY,VALUE,EXTRA\n"
+                    "2001S,Kaya ,RR,2010,2,1,1.5,x\n2001S,Kaya ,RR,2010,2,2,,x\n")
+    rows = read_export_csv(spark, str(path)).collect()
+    assert [(r.gh_id, r.name, r.year, r.value) for r in rows] == [("2001S", "Kaya ", 2010, 1.5), ("2001S", "Kaya ", 2010, None)]
