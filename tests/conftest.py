@@ -55,7 +55,7 @@ def normalize_value(v):
     if isinstance(v, (list, tuple)):
         return tuple(normalize_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, normalize_value(x)) for k, x in v.items()))
+        return tuple(normalize_value(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(normalize_value(x) for x in v)
     return v
