@@ -3,7 +3,7 @@
 Observation tables store a date as three integer parts.  A part triple that is
 not a real Gregorian day (February 30, month 13, day 0) must give a null date,
 never an error, so validity is computed arithmetically first and ``make_date``
-only ever sees valid parts.
+is only evaluated for valid parts.
 """
 
 from __future__ import annotations
@@ -46,11 +46,9 @@ def is_real_day(year, month, day) -> Column:
 def build_date(year, month, day) -> Column:
     """The date of the parts, or null when they do not form a real day."""
     y, m, d = _col(year), _col(month), _col(day)
-    real = is_real_day(y, m, d)
-    # make_date only receives valid parts, so ANSI mode can never raise here.
-    safe_m = F.when(real, m).otherwise(F.lit(1))
-    safe_d = F.when(real, d).otherwise(F.lit(1))
-    return F.when(real, F.make_date(y, safe_m, safe_d))
+    # A CASE branch is only evaluated when its condition holds, so make_date
+    # never sees invalid parts and ANSI mode cannot raise.
+    return F.when(is_real_day(y, m, d), F.make_date(y, m, d))
 
 
 def year_start(year) -> Column:

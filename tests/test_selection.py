@@ -130,3 +130,15 @@ def test_export_bundle_and_comparison_files(spark, tmp_path):
     assert header == matrix.columns
     text = "".join(open(p, encoding="utf-8").read() for p in parts)
     assert ",NA," in text
+
+
+def test_request_without_stations_counts_zero(spark):
+    req = spark.createDataFrame(
+        [(1, "Zz-Zzz", "2020", "RR", None, False, None), (2, "A", "2020", "RR", None, False, None)],
+        "request_id long, station string, years string, variable string, station_type string, show_map boolean, "
+        "requested_at timestamp_ntz",
+    )
+    obs = observations(export_rows(spark, [("1S", "A", "RR", 2020, 1, 1, None), ("1S", "A", "RR", 2020, 1, 2, 1.0)]))
+    resolved = Q.resolve_requests(req, Q.present_names(obs))
+    got = {r.request_id: (r.n_rows, r.n_missing, r.n_stations) for r in Q.request_row_counts(resolved, obs, req).collect()}
+    assert got == {1: (0, 0, 0), 2: (2, 1, 1)}
