@@ -10,15 +10,22 @@ observation rows.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
 WORDS = 6  # 6 x 64 bits cover the 366 days of a leap year
 
+# The decoders are shipped to Python workers by value, so executors run them
+# without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _is_leap(years: np.ndarray) -> np.ndarray:
     return ((years % 4 == 0) & (years % 100 != 0)) | (years % 400 == 0)

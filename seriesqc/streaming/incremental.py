@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,9 +88,32 @@ def run_monthly_missing_stream(
     query.awaitTermination()
 
 
-def current_monthly_table(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The monthly missing table: for each month the totals of its latest update."""
+def _latest_snapshot(spark: SparkSession, snapshots_dir: str | None) -> DataFrame | None:
+    if not snapshots_dir:
+        return None
+    try:
+        snaps = spark.read.parquet(snapshots_dir)
+    except AnalysisException:
+        return None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return snaps.where(F.col("upto") == upto)
+
+
+def current_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir: str | None = None) -> DataFrame:
+    """The monthly missing table: for each month the totals of its latest update.
+
+    With a snapshot folder, the newest snapshot is the starting point and only
+    updates of later batches are read (the batch id is a partition column, so
+    older update folders are pruned from the scan).
+    """
     updates = spark.read.parquet(updates_dir)
+    snap = _latest_snapshot(spark, snapshots_dir)
+    if snap is not None:
+        upto = snap.select("upto").first()[0]
+        base = snap.select(*MONTH_KEY, "n_total", "n_missing", F.col("upto").cast("long").alias("batch_id"))
+        updates = base.unionByName(updates.where(F.col("batch_id") > upto).select(*MONTH_KEY, "n_total", "n_missing", "batch_id"))
     latest = updates.groupBy(*MONTH_KEY).agg(
         F.max_by(F.struct("n_total", "n_missing"), "batch_id").alias("c")
     )
@@ -99,3 +123,18 @@ def current_monthly_table(spark: SparkSession, updates_dir: str) -> DataFrame:
         F.col("c.n_missing").alias("n_missing"),
         pct_from_counts("c.n_missing", "c.n_total").alias("pct_miss"),
     )
+
+
+def compact_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir: str) -> int:
+    """Write the current monthly table as a snapshot covering every batch so far.
+
+    Readers then start from the snapshot and skip the update folders it
+    covers, so reading cost stays bounded however many micro-batches have run.
+    Returns the last batch id the snapshot covers.
+    """
+    upto = spark.read.parquet(updates_dir).agg(F.max("batch_id")).first()[0]
+    current = current_monthly_table(spark, updates_dir, snapshots_dir)
+    current.select(*MONTH_KEY, "n_total", "n_missing").write.mode("overwrite").parquet(
+        f"{snapshots_dir}/upto={upto}"
+    )
+    return int(upto)

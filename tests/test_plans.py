@@ -53,3 +53,26 @@ def test_null_runs_window_is_partitioned_by_series(spark):
     window = re.search(r"Window \[.*?\], \[([^\]]*)\]", p).group(1)
     assert "station_name" in window and "parameter" in window
     assert "EvalPython" not in p
+
+
+def test_decoder_runs_without_package_on_worker_path(tmp_path):
+    """Workers receive the bitmap decoder by value, so jobs run from any folder."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "job.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from seriesqc.session import local_session\n"
+        "from seriesqc.plans import gaps\n"
+        "spark = local_session(2)\n"
+        f"print('ROWS', gaps.annual_continuity(spark, {data_dir('sf0.001')!r}).count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run(
+        [sys.executable, str(script)], cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600
+    )
+    assert "ROWS" in out.stdout, out.stderr[-2000:]
