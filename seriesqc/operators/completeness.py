@@ -192,3 +192,27 @@ def kpi_worst_year(monthly: DataFrame) -> DataFrame:
     agg = monthly.groupBy("year").agg(F.sum(tenths_of("pct_miss")).alias("s"), F.count("pct_miss").alias("n"))
     ranked = agg.select("year", mean_of_tenths("s", "n").alias("mean_pct"))
     return ranked.orderBy(F.desc("mean_pct"), F.asc("year")).limit(1)
+
+
+def late_arrivals(obs: DataFrame, lag_days: int = 30, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Per series-month: rows loaded after the month had closed, and the load span.
+
+    A row is late when its load time falls more than ``lag_days`` days after
+    the last day of its stored month, so a monthly figure published then has
+    since changed.  Months outside 1-12 have no closing day and count no late
+    rows.  One row per series-month with rows.
+    """
+    from seriesqc.functions.dates import days_in_month
+
+    valid_month = F.col("month").between(1, 12)
+    closes = F.when(
+        valid_month,
+        F.date_add(F.make_date(F.col("year"), F.col("month"), F.lit(1)), days_in_month("year", "month") - 1 + lag_days),
+    )
+    late = F.to_date(F.col("loaded_at")) > closes
+    return obs.groupBy(*keys, "year", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("last_loaded"),
+    )

@@ -135,3 +135,8 @@ def missing_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_rate_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour bin of each two-decimal monthly missing rate."""
     return R.missing_rate_bins(C.monthly_missing_rate(observation_rows(spark, data_dir)))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series-month: rows loaded more than 30 days after the month closed."""
+    return C.late_arrivals(observation_rows(spark, data_dir))
