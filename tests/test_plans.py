@@ -76,3 +76,20 @@ def test_decoder_runs_without_package_on_worker_path(tmp_path):
         [sys.executable, str(script)], cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600
     )
     assert "ROWS" in out.stdout, out.stderr[-2000:]
+
+
+def test_lake_prunes_partitions_and_keeps_rows(spark, tmp_path):
+    from seriesqc.operators.completeness import monthly_missing
+    from seriesqc.sources import read_export, table_path
+    from seriesqc.sources.lake import read_lake, write_lake
+
+    folder = data_dir("sf0.001")
+    export = read_export(spark, table_path(folder, "obs_export"))
+    path = write_lake(export, str(tmp_path / "lake"), files_per_partition=2)
+    lake = read_lake(spark, path)
+    direct = observation_rows(spark, folder)
+    a, b = monthly_missing(lake), monthly_missing(direct)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    p = plan(filter_selection(lake, parameters=["RR"], year_from=2000, year_to=2001))
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", p).group(1)
+    assert "parameter" in filters and "year" in filters
