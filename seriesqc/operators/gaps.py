@@ -112,6 +112,17 @@ def year_calendar(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame
     )
 
 
+def series_day_grid(obs: DataFrame, first_year: int, last_year: int, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Every day from January 1 of ``first_year`` to December 31 of ``last_year`` for each series present.
+
+    The complete grid a series should fill, built per series by expanding a
+    date sequence (no cross product of separate station and element lists).
+    """
+    series = obs.select(*keys).distinct()
+    days = F.sequence(F.make_date(F.lit(first_year), F.lit(1), F.lit(1)), F.make_date(F.lit(last_year), F.lit(12), F.lit(31)))
+    return series.select(*keys, F.explode(days).alias("day_date"))
+
+
 def missing_calendar_days(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Every day of each series-year with rows that has no valid value."""
     gaps = calendar_gaps(obs, keys)

@@ -106,3 +106,10 @@ def test_gap_alert_thresholds(spark):
     obs = series_rows(spark, values)
     alerts = G.gap_alerts(obs, run_threshold=7, gap_threshold=400).collect()
     assert [(a.kind, a.length) for a in alerts] == [("null_run", 8)]
+
+
+def test_series_day_grid(spark):
+    obs = series_rows(spark, [1.0, _])
+    grid = G.series_day_grid(obs, 2020, 2021)
+    assert grid.count() == 366 + 365
+    assert grid.agg({"day_date": "min"}).collect()[0][0] == d("2020-01-01")
