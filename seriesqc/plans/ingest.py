@@ -16,7 +16,7 @@ from seriesqc.session import run_folder
 from seriesqc.operators.observations import OBSERVATION_COLUMNS
 from seriesqc.sources import read_export, read_upload_table, table_path
 from seriesqc.sources.sinks import write_csv, write_parquet
-from seriesqc.sources.upload import ingest_upload, upload_observations
+from seriesqc.sources.upload import activate_upload, ingest_upload, upload_observations
 
 
 def normalize_export_to(spark: SparkSession, export_path: str, out_path: str) -> DataFrame:
@@ -102,9 +102,16 @@ def _ingested_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_upload(read_upload_table(spark, table_path(data_dir, "obs_upload")))
 
 
+ACTIVE_VIEW = "observations"
+
+
 def upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read an uploaded observation file, check its columns, null its tokens, type it."""
-    return _ingested_upload(spark, data_dir)
+    """Read an uploaded observation file, check its columns, null its tokens, type it.
+
+    On success the result becomes the active observation table (the
+    ``observations`` view); a rejected upload leaves the previous one in place.
+    """
+    return activate_upload(spark, read_upload_table(spark, table_path(data_dir, "obs_upload")), ACTIVE_VIEW)
 
 
 def upload_monthly_missing(spark: SparkSession, data_dir: str) -> DataFrame:
