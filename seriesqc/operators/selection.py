@@ -49,14 +49,17 @@ def filter_parameter_year(obs: DataFrame, parameter: str, year: int) -> DataFram
     return obs.where((F.col("parameter") == parameter) & (F.col("year") == year))
 
 
-def filter_station_range(obs: DataFrame, first: str, last: str) -> DataFrame:
-    """Keep stations whose name sorts between two bounds, inclusive, in binary order.
+def filter_station_range(obs: DataFrame, first: str, last: str, collation: str | None = None) -> DataFrame:
+    """Keep stations whose name sorts between two bounds, inclusive.
 
-    The bounds are put in order first, so a reversed range selects the same
-    stations.
+    The order is binary (code point) by default; ``collation`` names a Spark
+    collation, such as ``"fr"``, for the order of a language.  The bounds are
+    put in order first, so a reversed range selects the same stations.
     """
-    lo, hi = sorted([first, last])
-    return obs.where(F.col("station_name").between(lo, hi))
+    name, a, b = F.col("station_name"), F.lit(first), F.lit(last)
+    if collation is not None:
+        name, a, b = F.collate(name, collation), F.collate(a, collation), F.collate(b, collation)
+    return obs.where((name >= F.least(a, b)) & (name <= F.greatest(a, b)))
 
 
 def station_semi_join(obs: DataFrame, stations: DataFrame) -> DataFrame:

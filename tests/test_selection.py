@@ -142,3 +142,12 @@ def test_request_without_stations_counts_zero(spark):
     resolved = Q.resolve_requests(req, Q.present_names(obs))
     got = {r.request_id: (r.n_rows, r.n_missing, r.n_stations) for r in Q.request_row_counts(resolved, obs, req).collect()}
     assert got == {1: (0, 0, 0), 2: (2, 1, 1)}
+
+
+def test_station_range_binary_and_french_order(spark):
+    rows = [("1S", n, "RR", 2020, 1, 1, 1.0) for n in NAMES]
+    obs = observations(export_rows(spark, rows))
+    binary = sorted(r.station_name for r in S.filter_station_range(obs, "Kaya", "Dori").collect())
+    french = sorted(r.station_name for r in S.filter_station_range(obs, "Kaya", "Dori", collation="fr").collect())
+    assert binary == ["Dori", "Dédougou", "Fada N'Gourma", "Kaya"]
+    assert french == ["Dori", "Fada N'Gourma", "Kaya"]
