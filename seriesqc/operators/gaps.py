@@ -233,20 +233,31 @@ def _runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series with a dated row: its longest null run and the dates of its extreme values.
 
     Both come from the per-day counts in date order, so the raw rows are only
-    reduced with fixed-width hash aggregates; the ordered steps run over at
-    most one row per series-day, grouped on the window's own partitioning.
+    reduced with fixed-width hash aggregates.  The running run number and the
+    series' extreme values are windows over the same partitioning and sort
+    (one shuffle of per-day rows); the per-run grouping that follows is a hash
+    aggregate on that partitioning, and only the final choice of the longest
+    run (one row per run) is sorted.
     """
+    series = Window.partitionBy(*keys)
+    ordered = series.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = daily_counts(obs, keys).select(
+        *keys,
+        "obs_date",
+        "n_null",
+        "v_lo",
+        "v_hi",
+        F.sum(F.when(F.col("n_valid") > 0, 1).otherwise(0)).over(ordered).alias("_run"),
+        F.min("v_lo").over(series).alias("_lo"),
+        F.max("v_hi").over(series).alias("_hi"),
+    )
     has_null = F.col("n_null") > 0
-    per_run = (
-        _numbered_days(obs, keys)
-        .groupBy(*keys, "_run")
-        .agg(
-            F.sum("n_null").cast("long").alias("n_rows"),
-            F.min(F.when(has_null, F.col("obs_date"))).alias("run_start"),
-            F.max(F.when(has_null, F.col("obs_date"))).alias("run_end"),
-            F.min(F.when(F.col("v_lo").isNotNull(), F.struct(F.col("v_lo").alias("k"), F.col("obs_date").alias("d")))).alias("lo"),
-            F.min(F.when(F.col("v_hi").isNotNull(), F.struct((-F.col("v_hi")).alias("k"), F.col("obs_date").alias("d")))).alias("hi"),
-        )
+    per_run = days.groupBy(*keys, "_run").agg(
+        F.sum("n_null").cast("long").alias("n_rows"),
+        F.min(F.when(has_null, F.col("obs_date"))).alias("run_start"),
+        F.max(F.when(has_null, F.col("obs_date"))).alias("run_end"),
+        F.min(F.when(F.col("v_lo") == F.col("_lo"), F.col("obs_date"))).alias("date_min"),
+        F.min(F.when(F.col("v_hi") == F.col("_hi"), F.col("obs_date"))).alias("date_max"),
     )
     best = per_run.groupBy(*keys).agg(
         F.min(
@@ -255,16 +266,16 @@ def _runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
                 F.struct((-F.col("n_rows")).alias("neg"), F.col("run_start").alias("s"), F.col("run_end").alias("e")),
             )
         ).alias("b"),
-        F.min("lo").alias("lo"),
-        F.min("hi").alias("hi"),
+        F.min("date_min").alias("date_min"),
+        F.min("date_max").alias("date_max"),
     )
     return best.select(
         *keys,
         F.coalesce(-F.col("b.neg"), F.lit(0)).cast("long").alias("run_length"),
         F.col("b.s").alias("run_start"),
         F.col("b.e").alias("run_end"),
-        F.col("lo.d").alias("date_min"),
-        F.col("hi.d").alias("date_max"),
+        "date_min",
+        "date_max",
     )
 
 
