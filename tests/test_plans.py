@@ -93,3 +93,11 @@ def test_lake_prunes_partitions_and_keeps_rows(spark, tmp_path):
     p = plan(filter_selection(lake, parameters=["RR"], year_from=2000, year_to=2001))
     filters = re.search(r"PartitionFilters: \[([^\]]*)\]", p).group(1)
     assert "parameter" in filters and "year" in filters
+
+
+def test_command_line_lists_runnable_jobs():
+    from seriesqc.__main__ import jobs
+
+    found = jobs()
+    assert {"annual_continuity", "monthly_missing", "report_run", "station_profile"} <= set(found)
+    assert "run_reports" not in found and "normalize_export_to" not in found
