@@ -126,3 +126,12 @@ def test_approx_summary_within_tolerance(spark):
     assert got.n_rows == n_rows
     for est, exact in ((got.n_stations, n_st), (got.n_parameters, n_par), (got.n_series, n_ser)):
         assert abs(est - exact) <= 0.05 * exact
+
+
+def test_jdbc_options_carry_partitioning():
+    from seriesqc.sources.jdbc import CATALOG_QUERIES, jdbc_options
+
+    # Made-up connection values for the test; no connection is opened.
+    opts = jdbc_options("jdbc:derby:memory:x", {"user": "u"}, dbtable="T", partitionColumn="ID", numPartitions=4)
+    assert opts == {"url": "jdbc:derby:memory:x", "user": "u", "dbtable": "T", "partitionColumn": "ID", "numPartitions": "4"}
+    assert set(CATALOG_QUERIES) == {"oracle", "postgresql", "derby"}
