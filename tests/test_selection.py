@@ -151,3 +151,14 @@ def test_station_range_binary_and_french_order(spark):
     french = sorted(r.station_name for r in S.filter_station_range(obs, "Kaya", "Dori", collation="fr").collect())
     assert binary == ["Dori", "Dédougou", "Fada N'Gourma", "Kaya"]
     assert french == ["Dori", "Fada N'Gourma", "Kaya"]
+
+
+def test_range_resolution_same_on_both_paths(spark):
+    req = spark.createDataFrame(
+        [(1, "Kaya-Dori", "2020", "RR", None, False, None), (2, "Dori", "2020", "RR", None, False, None)],
+        "request_id long, station string, years string, variable string, station_type string, show_map boolean, "
+        "requested_at timestamp_ntz",
+    )
+    wide = Q.resolve_requests(req, names_frame(spark))
+    bucketed = Q.resolve_requests(req, names_frame(spark), max_broadcast_rows=2, max_range_scan_rows=2)
+    assert sorted(wide.collect()) == sorted(bucketed.collect())
