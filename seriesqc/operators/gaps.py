@@ -229,7 +229,7 @@ def null_runs(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     )
 
 
-def _runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series with a dated row: its longest null run and the dates of its extreme values.
 
     Both come from the per-day counts in date order, so the raw rows are only
@@ -285,7 +285,7 @@ def longest_null_run(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFr
     Ties go to the earliest run.  Series without null rows keep a row because
     the aggregation runs over all dated days, not only the null ones.
     """
-    return _runs_and_extremes(obs, keys).select(*keys, "run_length", "run_start", "run_end")
+    return runs_and_extremes(obs, keys).select(*keys, "run_length", "run_start", "run_end")
 
 
 def gap_alerts(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesqc import SERIES_KEY
 from seriesqc.functions import pct_from_counts, quality_grade, severity_level
-from seriesqc.operators.gaps import _runs_and_extremes
+from seriesqc.operators.gaps import runs_and_extremes
 from seriesqc.operators.joins import bounded_broadcast, null_safe_join
 
 
@@ -60,7 +60,7 @@ def extreme_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame
     fixed-width hash aggregates; ties between days go to the earliest day.
     """
     series = obs.select(*keys).distinct()
-    ext = _runs_and_extremes(obs, keys).select(*keys, "date_min", "date_max")
+    ext = runs_and_extremes(obs, keys).select(*keys, "date_min", "date_max")
     return null_safe_join(series, ext, list(keys), "left")
 
 
@@ -142,7 +142,7 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
         severity_level(pct).alias("severity"),
         "annual",
     )
-    runs = _runs_and_extremes(obs, keys)
+    runs = runs_and_extremes(obs, keys)
     joined = null_safe_join(card, runs, list(keys), "left")
     return joined.select(
         *keys,
