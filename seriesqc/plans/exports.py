@@ -60,3 +60,44 @@ def dashboard_export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the wide, long and quality tables together as one bundle."""
     monthly = C.monthly_missing(observation_rows(spark, data_dir))
     return write_dashboard_bundle(monthly, spark, run_folder(spark, "dashboard_export_bundle"))
+
+
+def write_dashboard_tables(monthly_source: DataFrame, spark: SparkSession, out_root: str) -> DataFrame:
+    """Write every dashboard table, computing the monthly table once.
+
+    The monthly table is written first; the indicators, trend, seasonal
+    profile, quality table, heatmap matrix and cells and the wide export are
+    then derived from that written copy, one small job each.  Returns one row
+    per table with the number of rows written.
+    """
+    monthly_path = write_parquet(monthly_source, f"{out_root}/monthly")
+    monthly = spark.read.parquet(monthly_path)
+    derived = {
+        "kpi_global_missing": C.kpi_global_missing(monthly),
+        "kpi_complete_months": C.kpi_complete_months(monthly),
+        "kpi_worst_month": C.kpi_worst_month(monthly),
+        "kpi_worst_year": C.kpi_worst_year(monthly),
+        "annual_trend": C.annual_trend(monthly),
+        "monthly_profile": C.monthly_profile(monthly),
+        "quality": C.quality_indicators(monthly),
+        "heatmap": R.heatmap_matrix(monthly),
+        "heatmap_cells": R.heatmap_cells(monthly),
+        "wide": R.export_wide(monthly),
+    }
+    paths = {"monthly": monthly_path}
+    for name, df in derived.items():
+        paths[name] = write_parquet(df, f"{out_root}/{name}")
+    counts = [
+        spark.read.parquet(p).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
+        for name, p in paths.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all dashboard tables from one pass over the export."""
+    monthly = C.monthly_missing(observation_rows(spark, data_dir))
+    return write_dashboard_tables(monthly, spark, run_folder(spark, "dashboard_refresh"))

@@ -162,3 +162,24 @@ def test_range_resolution_same_on_both_paths(spark):
     wide = Q.resolve_requests(req, names_frame(spark))
     bucketed = Q.resolve_requests(req, names_frame(spark), max_broadcast_rows=2, max_range_scan_rows=2)
     assert sorted(wide.collect()) == sorted(bucketed.collect())
+
+
+def test_dashboard_tables_equal_their_jobs(spark, tmp_path):
+    from seriesqc.operators import completeness as C
+    from seriesqc.plans.common import observation_rows
+
+    folder = data_dir("sf0.001")
+    out = str(tmp_path / "dash")
+    exports.write_dashboard_tables(C.monthly_missing(observation_rows(spark, folder)), spark, out)
+    pairs = {
+        "monthly": completeness.monthly_missing,
+        "quality": completeness.quality_indicators,
+        "heatmap": completeness.heatmap_matrix,
+        "wide": completeness.export_wide,
+        "kpi_worst_month": completeness.kpi_worst_month,
+        "annual_trend": completeness.annual_trend,
+    }
+    for name, job in pairs.items():
+        written = spark.read.parquet(os.path.join(out, name))
+        expected = job(spark, folder)
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, name
