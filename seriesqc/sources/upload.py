@@ -43,13 +43,17 @@ class MissingColumnsError(ValueError):
 
 
 def read_upload_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read an uploaded CSV file with every column as text (no type inference)."""
+    """Read an uploaded CSV file with every column as text (no type inference).
+
+    Cells are kept exactly as written (no trimming); an empty cell is read as
+    null, like the empty null token.
+    """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("sep", sep)
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
