@@ -71,7 +71,8 @@ _SUMMARY = T.StructType(
 @pandas_udf(_SUMMARY)
 def _year_summary(year: pd.Series, w0: pd.Series, w1: pd.Series, w2: pd.Series, w3: pd.Series,
                   w4: pd.Series, w5: pd.Series) -> pd.DataFrame:
-    years = year.to_numpy(dtype=np.int64)
+    # A null year has no dated rows, hence no bits; any year length decodes it.
+    years = year.fillna(1).to_numpy(dtype=np.int64)
     bits = _unpack(_words_frame([w0, w1, w2, w3, w4, w5]))
     lengths = np.where(_is_leap(years), 366, 365)
     set_days = (bits & (np.arange(bits.shape[1])[None, :] < lengths[:, None])).sum(axis=1)
@@ -117,7 +118,7 @@ def _split_runs(n: int, rows: np.ndarray, starts: np.ndarray, runs: np.ndarray)
 @pandas_udf(_RUNS)
 def _year_runs(year: pd.Series, w0: pd.Series, w1: pd.Series, w2: pd.Series, w3: pd.Series,
                w4: pd.Series, w5: pd.Series) -> pd.DataFrame:
-    years = year.to_numpy(dtype=np.int64)
+    years = year.fillna(1).to_numpy(dtype=np.int64)
     bits = _unpack(_words_frame([w0, w1, w2, w3, w4, w5]))
     lengths = np.where(_is_leap(years), 366, 365)
     rows, starts, runs = zero_runs(bits, lengths)

@@ -113,3 +113,14 @@ def test_series_day_grid(spark):
     grid = G.series_day_grid(obs, 2020, 2021)
     assert grid.count() == 366 + 365
     assert grid.agg({"day_date": "min"}).collect()[0][0] == d("2020-01-01")
+
+
+def test_null_year_rows_do_not_break_decoding(spark):
+    from seriesqc.sources.upload import ingest_upload, upload_observations
+
+    cols = "Station_type string, Station_name string, Year string, Month string, Day string, Parameter string, Value string"
+    # Made-up upload rows for the test, one with an unreadable year.
+    rows = [("S", "A", "2020", "1", "1", "RR", "1.0"), ("S", "A", "abc", "1", "2", "RR", "2.0")]
+    obs = upload_observations(ingest_upload(spark.createDataFrame(rows, cols)))
+    got = {r.year: r.max_gap for r in G.annual_continuity(obs).collect()}
+    assert got[2020] == 365 and None in got
