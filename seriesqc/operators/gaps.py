@@ -230,7 +230,12 @@ def null_runs(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
 
 
 def runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series with a dated row: its longest null run and the dates of its extreme values.
+    """Per series with a dated row: its longest null run and the dates of its extreme values."""
+    return runs_and_extremes_from_days(daily_counts(obs, keys), keys)
+
+
+def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`runs_and_extremes` from per-day counts (``obs_date``, ``n_valid``, ``n_null``, ``v_lo``, ``v_hi``).
 
     Both come from the per-day counts in date order, so the raw rows are only
     reduced with fixed-width hash aggregates.  The running run number and the
@@ -241,7 +246,7 @@ def runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     series = Window.partitionBy(*keys)
     ordered = series.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = daily_counts(obs, keys).select(
+    days = daily.select(
         *keys,
         "obs_date",
         "n_null",
