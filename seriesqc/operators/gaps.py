@@ -184,15 +184,17 @@ def longest_interior_gap(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Da
     )
 
 
-def daily_counts(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Per series and real date: rows with a value and rows without.
+def daily_counts(obs: DataFrame, keys: Sequence[str] = SERIES_KEY, dated_only: bool = True) -> DataFrame:
+    """Per series and real date: rows with a value and rows without, and the value range.
 
     Repeated days of a heavily loaded station collapse here, map-side first,
     so the ordered analysis that follows sees at most one row per series-day.
+    With ``dated_only=False`` the rows without a real date form one more group
+    per series (``obs_date`` null).
     """
+    rows = obs.where(F.col("obs_date").isNotNull()) if dated_only else obs
     return (
-        obs.where(F.col("obs_date").isNotNull())
-        .groupBy(*keys, "obs_date")
+        rows.groupBy(*keys, "obs_date")
         .agg(
             F.count("value").alias("n_valid"),
             F.count_if(F.col("value").isNull()).alias("n_null"),
@@ -230,23 +232,35 @@ def null_runs(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
 
 
 def runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series with a dated row: its longest null run and the dates of its extreme values."""
-    return runs_and_extremes_from_days(daily_counts(obs, keys), keys)
+    """Per series: its longest null run, the dates of its extreme values and whether it has a dated row.
+
+    Rows with an impossible date keep their series present (``has_dated`` is
+    false when they are all it has) but take no part in runs or extremes.
+    """
+    return runs_and_extremes_from_days(daily_counts(obs, keys, dated_only=False), keys)
 
 
 def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`runs_and_extremes` from per-day counts (``obs_date``, ``n_valid``, ``n_null``, ``v_lo``, ``v_hi``).
 
-    Both come from the per-day counts in date order, so the raw rows are only
-    reduced with fixed-width hash aggregates.  The running run number and the
-    series' extreme values are windows over the same partitioning and sort
-    (one shuffle of per-day rows); the per-run grouping that follows is a hash
-    aggregate on that partitioning, and only the final choice of the longest
-    run (one row per run) is sorted.
+    The raw rows are only reduced with fixed-width hash aggregates.  The
+    running run number and the series' extreme values are windows over the
+    same partitioning and sort (one shuffle of per-day rows); the per-run
+    grouping that follows is a hash aggregate on that partitioning, and only
+    the final choice of the longest run (one row per run) is sorted.
     """
+    dated = F.col("obs_date").isNotNull()
     series = Window.partitionBy(*keys)
     ordered = series.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = daily.select(
+    masked = daily.select(
+        *keys,
+        "obs_date",
+        F.when(dated, F.col("n_valid")).otherwise(0).alias("n_valid"),
+        F.when(dated, F.col("n_null")).otherwise(0).alias("n_null"),
+        F.when(dated, F.col("v_lo")).alias("v_lo"),
+        F.when(dated, F.col("v_hi")).alias("v_hi"),
+    )
+    days = masked.select(
         *keys,
         "obs_date",
         "n_null",
@@ -263,6 +277,7 @@ def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFr
         F.max(F.when(has_null, F.col("obs_date"))).alias("run_end"),
         F.min(F.when(F.col("v_lo") == F.col("_lo"), F.col("obs_date"))).alias("date_min"),
         F.min(F.when(F.col("v_hi") == F.col("_hi"), F.col("obs_date"))).alias("date_max"),
+        F.max(F.col("obs_date").isNotNull()).alias("_has_date"),
     )
     best = per_run.groupBy(*keys).agg(
         F.min(
@@ -273,6 +288,7 @@ def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFr
         ).alias("b"),
         F.min("date_min").alias("date_min"),
         F.min("date_max").alias("date_max"),
+        F.max(F.col("_has_date")).alias("has_dated"),
     )
     return best.select(
         *keys,
@@ -281,6 +297,7 @@ def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFr
         F.col("b.e").alias("run_end"),
         "date_min",
         "date_max",
+        "has_dated",
     )
 
 
@@ -290,7 +307,8 @@ def longest_null_run(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFr
     Ties go to the earliest run.  Series without null rows keep a row because
     the aggregation runs over all dated days, not only the null ones.
     """
-    return runs_and_extremes(obs, keys).select(*keys, "run_length", "run_start", "run_end")
+    runs = runs_and_extremes(obs, keys).where(F.col("has_dated"))
+    return runs.select(*keys, "run_length", "run_start", "run_end")
 
 
 def gap_alerts(

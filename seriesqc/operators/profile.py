@@ -59,9 +59,7 @@ def extreme_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame
     Values are first reduced to a minimum and maximum per series-day with
     fixed-width hash aggregates; ties between days go to the earliest day.
     """
-    series = obs.select(*keys).distinct()
-    ext = runs_and_extremes(obs, keys).select(*keys, "date_min", "date_max")
-    return null_safe_join(series, ext, list(keys), "left")
+    return runs_and_extremes(obs, keys).select(*keys, "date_min", "date_max")
 
 
 def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:

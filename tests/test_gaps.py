@@ -124,3 +124,15 @@ def test_null_year_rows_do_not_break_decoding(spark):
     obs = upload_observations(ingest_upload(spark.createDataFrame(rows, cols)))
     got = {r.year: r.max_gap for r in G.annual_continuity(obs).collect()}
     assert got[2020] == 365 and None in got
+
+
+def test_series_with_only_impossible_dates(spark):
+    from seriesqc.operators import profile as P
+
+    rows = [("1S", "A", "RR", 2021, 2, 30, None), ("1S", "A", "RR", 2021, 4, 31, 3.0), ("1S", "B", "RR", 2021, 1, 1, None)]
+    obs = observations(export_rows(spark, rows))
+    assert [r.station_name for r in G.longest_null_run(obs).collect()] == ["B"]
+    ext = {r.station_name: (r.date_min, r.date_max) for r in P.extreme_dates(obs).collect()}
+    assert ext == {"A": (None, None), "B": (None, None)}
+    card = {r.station_name: (r.run_length, r.n_total, r.v_max) for r in P.station_profile(obs).collect()}
+    assert card == {"A": (0, 2, 3.0), "B": (1, 1, None)}
