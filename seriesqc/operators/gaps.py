@@ -202,9 +202,19 @@ def daily_counts(obs: DataFrame, keys: Sequence[str] = SERIES_KEY, dated_only: b
             F.max("value").alias("v_hi"),
         )
     )
+def _with_series_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_h``, a 64-bit hash of the series key, used as the leading window and group key.
+
+    The key columns stay in every partitioning and grouping, so results never
+    depend on the hash; leading with a long lets the sort compare most rows by
+    their 8-byte prefix instead of by station-name text.
+    """
+    return df.withColumn("_h", F.xxhash64(*keys))
+
+
 def _numbered_days(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    daily = daily_counts(obs, keys)
-    w = Window.partitionBy(*keys).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = _with_series_hash(daily_counts(obs, keys), keys)
+    w = Window.partitionBy("_h", *keys).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("_run", F.sum(F.when(F.col("n_valid") > 0, 1).otherwise(0)).over(w))
 
 
@@ -221,13 +231,13 @@ def null_runs(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     return (
         _numbered_days(obs, keys)
         .where(F.col("n_null") > 0)
-        .groupBy(*keys, "_run")
+        .groupBy("_h", *keys, "_run")
         .agg(
             F.min("obs_date").alias("run_start"),
             F.max("obs_date").alias("run_end"),
             F.sum("n_null").cast("long").alias("n_rows"),
         )
-        .drop("_run")
+        .drop("_h", "_run")
     )
 
 
@@ -250,9 +260,10 @@ def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFr
     the final choice of the longest run (one row per run) is sorted.
     """
     dated = F.col("obs_date").isNotNull()
-    series = Window.partitionBy(*keys)
+    series = Window.partitionBy("_h", *keys)
     ordered = series.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    masked = daily.select(
+    masked = _with_series_hash(daily, keys).select(
+        "_h",
         *keys,
         "obs_date",
         F.when(dated, F.col("n_valid")).otherwise(0).alias("n_valid"),
@@ -261,6 +272,7 @@ def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFr
         F.when(dated, F.col("v_hi")).alias("v_hi"),
     )
     days = masked.select(
+        "_h",
         *keys,
         "obs_date",
         "n_null",
@@ -271,7 +283,7 @@ def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFr
         F.max("v_hi").over(series).alias("_hi"),
     )
     has_null = F.col("n_null") > 0
-    per_run = days.groupBy(*keys, "_run").agg(
+    per_run = days.groupBy("_h", *keys, "_run").agg(
         F.sum("n_null").cast("long").alias("n_rows"),
         F.min(F.when(has_null, F.col("obs_date"))).alias("run_start"),
         F.max(F.when(has_null, F.col("obs_date"))).alias("run_end"),
@@ -279,7 +291,7 @@ def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFr
         F.min(F.when(F.col("v_hi") == F.col("_hi"), F.col("obs_date"))).alias("date_max"),
         F.max(F.col("obs_date").isNotNull()).alias("_has_date"),
     )
-    best = per_run.groupBy(*keys).agg(
+    best = per_run.groupBy("_h", *keys).agg(
         F.min(
             F.when(
                 F.col("n_rows") > 0,
