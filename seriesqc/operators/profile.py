@@ -42,15 +42,61 @@ def series_availability(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Dat
     )
 
 
-def value_statistics(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Minimum, maximum, mean and sample deviation of the values, half-even at 2 decimals."""
-    v = F.col("value")
-    return obs.groupBy(*keys).agg(
-        F.bround(F.min(v), 2).alias("v_min"),
-        F.bround(F.max(v), 2).alias("v_max"),
-        F.bround(F.avg(v), 2).alias("v_mean"),
-        F.bround(F.stddev_samp(v), 2).alias("v_sd"),
+def _value_moments_by_year(v: F.Column) -> list[F.Column]:
+    """Per-year value aggregates combined by :func:`_value_statistics_of_years`."""
+    return [
+        F.count(v).alias("n_present"),
+        F.min(v).alias("v_min"),
+        F.max(v).alias("v_max"),
+        F.sum(v).alias("y_sum"),
+        F.avg(v).alias("y_mean"),
+        (F.var_pop(v) * F.count(v)).alias("y_m2"),
+    ]
+
+
+def _value_statistics_of_years(yearly: DataFrame, keys: Sequence[str], extra: Sequence[F.Column] = ()) -> DataFrame:
+    """Combine per-year value aggregates into per-series statistics.
+
+    The mean is the sum of values over their count; the deviation pools the
+    years' sums of squared deviations around that mean (Chan's formula), so
+    values are never summed as squares.  Both the profile card and the value
+    statistics use this, so they agree to the last digit.
+    """
+    agg = yearly.groupBy(*keys).agg(
+        F.sum("n_present").alias("_n"),
+        F.min("v_min").alias("_vmin"),
+        F.max("v_max").alias("_vmax"),
+        F.sum("y_sum").alias("_sum"),
+        F.collect_list(
+            F.when(F.col("n_present") > 0, F.struct(F.col("n_present").alias("n"), "y_mean", "y_m2"))
+        ).alias("_moments"),
+        *extra,
+    )
+    n = F.col("_n")
+    mean = F.col("_sum") / n
+    m2 = F.aggregate(
+        "_moments",
+        F.lit(0.0),
+        lambda acc, m: acc + m["y_m2"] + m["n"] * (m["y_mean"] - mean) * (m["y_mean"] - mean),
     )
+    return agg.withColumns(
+        {
+            "v_min": F.bround("_vmin", 2),
+            "v_max": F.bround("_vmax", 2),
+            "v_mean": F.bround(F.when(n > 0, mean), 2),
+            "v_sd": F.bround(F.when(n > 1, F.sqrt(m2 / (n - 1))), 2),
+        }
+    ).drop("_n", "_vmin", "_vmax", "_sum", "_moments")
+
+
+def value_statistics(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Minimum, maximum, mean and sample deviation of the values, half-even at 2 decimals.
+
+    Values are reduced per series-year first (map-side, fixed-width), then
+    combined per series.
+    """
+    yearly = obs.groupBy(*keys, "year").agg(*_value_moments_by_year(F.col("value")))
+    return _value_statistics_of_years(yearly, keys).select(*keys, "v_min", "v_max", "v_mean", "v_sd")
 
 
 def extreme_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -65,60 +111,47 @@ def extreme_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame
 def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The full profile card of every series over its whole history.
 
-    One scan aggregates per series-year everything the card needs, including
-    the per-year count, mean and sum of squared deviations of the values.  A
-    second, small aggregation per series combines the years: sums, minima,
-    maxima and the yearly breakdown array, and the exact pooled deviation
-    (Chan's parallel formula), so that values are never summed as squares.
-    The longest null run and the dates of the extreme values come from one
-    per-day plan in date order and are joined on the series key.
+    One scan aggregates per series-year everything the card needs (counts,
+    dates and the value aggregates of :func:`value_statistics`); a second,
+    small aggregation per series combines the years into sums, minima,
+    maxima, the yearly breakdown array and the value statistics.  The longest
+    null run and the dates of the extreme values come from one per-day plan in
+    date order and are joined on the series key.
     """
     v = F.col("value")
     yearly = obs.groupBy(*keys, "year").agg(
         F.count(F.lit(1)).alias("n_total"),
-        F.count(v).alias("n_present"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
         F.min(F.when(_dated_value(), F.col("obs_date"))).alias("first_obs"),
         F.max(F.when(_dated_value(), F.col("obs_date"))).alias("last_obs"),
-        F.min(v).alias("v_min"),
-        F.max(v).alias("v_max"),
-        F.avg(v).alias("y_mean"),
-        (F.var_pop(v) * F.count(v)).alias("y_m2"),
+        *_value_moments_by_year(v),
     )
     yearly = yearly.withColumn("n_missing", F.col("n_total") - F.col("n_present")).withColumn(
         "pct_miss", pct_from_counts("n_missing", "n_total")
     )
-    series = yearly.groupBy(*keys).agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("n_total").alias("n_total"),
-        F.sum("n_present").alias("n_present"),
-        F.min("first_obs").alias("first_obs"),
-        F.max("last_obs").alias("last_obs"),
-        F.min("v_min").alias("v_min_raw"),
-        F.max("v_max").alias("v_max_raw"),
-        F.collect_list(
-            F.when(F.col("n_present") > 0, F.struct(F.col("n_present").alias("n"), "y_mean", "y_m2"))
-        ).alias("moments"),
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "year",
-                    "n_total",
-                    "n_missing",
-                    "pct_miss",
-                    quality_grade("pct_miss").alias("grade"),
+    series = _value_statistics_of_years(
+        yearly,
+        keys,
+        extra=[
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("n_total").alias("n_total"),
+            F.sum("n_present").alias("n_present"),
+            F.min("first_obs").alias("first_obs"),
+            F.max("last_obs").alias("last_obs"),
+            F.array_sort(
+                F.collect_list(
+                    F.struct(
+                        "year",
+                        "n_total",
+                        "n_missing",
+                        "pct_miss",
+                        quality_grade("pct_miss").alias("grade"),
+                    )
                 )
-            )
-        ).alias("annual"),
-    )
-    n = F.col("n_present")
-    mean = F.aggregate("moments", F.lit(0.0), lambda acc, m: acc + m["n"] * m["y_mean"]) / n
-    m2 = F.aggregate(
-        "moments",
-        F.lit(0.0),
-        lambda acc, m: acc + m["y_m2"] + m["n"] * (m["y_mean"] - mean) * (m["y_mean"] - mean),
+            ).alias("annual"),
+        ],
     )
     n_missing = F.col("n_total") - F.col("n_present")
     pct = pct_from_counts(n_missing, F.col("n_total"))
@@ -133,10 +166,10 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
         pct.alias("pct_miss"),
         "first_obs",
         "last_obs",
-        F.bround("v_min_raw", 2).alias("v_min"),
-        F.bround("v_max_raw", 2).alias("v_max"),
-        F.bround(F.when(n > 0, mean), 2).alias("v_mean"),
-        F.bround(F.when(n > 1, F.sqrt(m2 / (n - 1))), 2).alias("v_sd"),
+        "v_min",
+        "v_max",
+        "v_mean",
+        "v_sd",
         severity_level(pct).alias("severity"),
         "annual",
     )
