@@ -232,3 +232,30 @@ def station_summary(
         "first_date",
         "last_date",
     )
+
+
+def station_map(obs: DataFrame, register: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Register stations with their coordinates and overall row-based missing percentage.
+
+    One row per register station (code); ``n_rows`` counts its export rows
+    over all elements, ``pct_miss`` is the share of null values among them
+    (half-even, one decimal) and ``grade`` its quality grade; both are null
+    for a station without rows.  The table behind a map of the network.
+    """
+    per_code = obs.groupBy("gh_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("value").isNull()).alias("_m")
+    )
+    reg = register.select("gh_id", "name", "lon", "lat", "elevation_m", "admin_area")
+    joined = reg.join(per_code, "gh_id", "left")
+    pct = pct_from_counts("_m", "n_rows")
+    return joined.select(
+        "gh_id",
+        "name",
+        "lon",
+        "lat",
+        "elevation_m",
+        "admin_area",
+        F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"),
+        pct.alias("pct_miss"),
+        F.when(F.col("n_rows").isNotNull(), quality_grade(pct)).alias("grade"),
+    )

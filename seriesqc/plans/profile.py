@@ -69,3 +69,8 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         (-F.col("_w.neg")).alias("worst_rate"),
         "longest_gap",
     )
+
+
+def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register stations with coordinates and their overall missing percentage, for a map."""
+    return P.station_map(observation_rows(spark, data_dir), register_table(spark, data_dir))
