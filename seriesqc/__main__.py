@@ -4,7 +4,8 @@
     python -m seriesqc monthly_missing /data/qc /data/out/monthly --format csv
     python -m seriesqc --list
 
-The data folder holds the tables as ``<name>.parquet``.  The session is taken
+The data folder holds the tables as ``<name>.parquet``; the output path must
+not exist yet.  The session is taken
 from ``spark-submit`` when run there, or a local one is started.
 """
 
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
 
         write_csv(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     return 0
 
 

@@ -20,7 +20,7 @@ LAKE_COLUMNS = ["gh_id", "station_name", "day", "month", "value", "loaded_at"]
 PARTITION_COLUMNS = ["parameter", "year"]
 
 
-def write_lake(export: DataFrame, path: str, files_per_partition: int = 1, mode: str = "overwrite") -> str:
+def write_lake(export: DataFrame, path: str, files_per_partition: int = 1, mode: str = "errorifexists") -> str:
     """Write export rows as the partitioned observation table.
 
     ``files_per_partition`` spreads one element-year over that many files by a

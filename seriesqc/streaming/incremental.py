@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,12 @@ def run_normalize_stream(
 
 def _write_updates(updates_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{updates_dir}/batch_id={batch_id}"
+        # Each attempt of a batch gets its own folder and nothing is replaced.
+        # A batch replayed after a restart recomputes the same totals from the
+        # state store, so a second attempt only repeats identical rows, and a
+        # failed attempt never commits its files.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
+            f"{updates_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         )
 
     return write
@@ -98,7 +103,10 @@ def _latest_snapshot(spark: SparkSession, snapshots_dir: str | None) -> DataFram
     upto = snaps.agg(F.max("upto")).first()[0]
     if upto is None:
         return None
-    return snaps.where(F.col("upto") == upto)
+    latest = snaps.where(F.col("upto") == upto)
+    # Two attempts of one snapshot hold the same rows; keep one of them.
+    first_attempt = latest.agg(F.min("attempt")).first()[0]
+    return latest.where(F.col("attempt") == first_attempt).drop("attempt")
 
 
 def current_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir: str | None = None) -> DataFrame:
@@ -108,7 +116,7 @@ def current_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir:
     updates of later batches are read (the batch id is a partition column, so
     older update folders are pruned from the scan).
     """
-    updates = spark.read.parquet(updates_dir)
+    updates = spark.read.parquet(updates_dir).drop("attempt")
     snap = _latest_snapshot(spark, snapshots_dir)
     if snap is not None:
         upto = snap.select("upto").first()[0]
@@ -134,7 +142,7 @@ def compact_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir:
     """
     upto = spark.read.parquet(updates_dir).agg(F.max("batch_id")).first()[0]
     current = current_monthly_table(spark, updates_dir, snapshots_dir)
-    current.select(*MONTH_KEY, "n_total", "n_missing").write.mode("overwrite").parquet(
-        f"{snapshots_dir}/upto={upto}"
+    current.select(*MONTH_KEY, "n_total", "n_missing").write.parquet(
+        f"{snapshots_dir}/upto={upto}/attempt={uuid.uuid4().hex}"
     )
     return int(upto)
