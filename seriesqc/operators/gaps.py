@@ -48,6 +48,36 @@ def year_bitmaps(obs: DataFrame, keys: Sequence[str] = SERIES_KEY, valid_only: b
     return obs.groupBy(*keys, "year").agg(*_day_bitmap_aggs(cond, "w"))
 
 
+def month_day_mask() -> F.Column:
+    """Aggregate: a 31-bit mask of the days of a month holding a valid value (bit ``day - 1``)."""
+    valid = F.col("value").isNotNull() & F.col("obs_date").isNotNull()
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("day") - 1).cast("int"))
+    return F.coalesce(F.bit_or(F.when(valid, bit)), F.lit(0).cast("long"))
+
+
+def year_words_from_months(mask: str = "valid_mask") -> list[F.Column]:
+    """Aggregates over one series-year's monthly rows: the six day-of-year words from month masks.
+
+    A month starting at day-of-year offset ``o`` puts its 31 bits at
+    ``o .. o + 30``; each word takes the part that falls inside it.  Months
+    outside 1-12 hold no valid day and contribute nothing.
+    """
+    m = F.col("month")
+    real_month = m.between(1, 12)
+    offset = F.datediff(F.make_date(F.col("year"), F.when(real_month, m).otherwise(F.lit(1)), F.lit(1)), year_start("year"))
+    words = []
+    for w in range(WORDS):
+        lo = 64 * w
+        inside = (offset >= lo) & (offset < lo + 64)
+        straddles = (offset < lo) & (offset + 31 > lo)
+        part = (
+            F.when(inside, F.call_function("shiftleft", F.col(mask), (offset - lo).cast("int")))
+            .when(straddles, F.call_function("shiftrightunsigned", F.col(mask), (F.lit(lo) - offset).cast("int")))
+        )
+        words.append(F.coalesce(F.bit_or(F.when(real_month, part)), F.lit(0).cast("long")).alias(f"w{w}"))
+    return words
+
+
 def _words() -> list[F.Column]:
     return [F.col(f"w{i}") for i in range(WORDS)]
 

@@ -9,6 +9,9 @@ from seriesqc import SERIES_KEY
 from seriesqc.operators import completeness as C
 from seriesqc.operators import gaps as G
 from seriesqc.operators import profile as P
+from seriesqc.functions import days_in_year, quality_grade
+from seriesqc.functions.bitmaps import WORDS, year_summary
+from seriesqc.functions.numeric import half_even_ratio, mean_of_tenths_rounded
 from seriesqc.operators.joins import null_safe_join
 from seriesqc.plans.common import observation_rows, register_table
 
@@ -49,21 +52,51 @@ def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scorecard per series: monthly quality, longest null run and worst calendar year."""
+    """One scorecard per series: monthly quality, longest null run and worst calendar year.
+
+    The monthly table carries, besides its counts, a 31-bit mask of the days
+    with a valid value; per series-year the masks fold into day-of-year words
+    and the monthly percentages into sums, and per series both give the
+    quality figures and the worst year.  So quality and calendar continuity
+    come from one scan and one chain of aggregations; the null run has its own
+    per-day plan.
+    """
     obs = observation_rows(spark, data_dir)
     keys = list(SERIES_KEY)
-    quality = C.quality_summary(C.monthly_missing(obs)).select(*keys, "mean_pct", "grade")
-    runs = G.longest_null_run(obs).select(*keys, "run_length")
-    cont = G.annual_continuity(obs)
-    worst = cont.groupBy(*keys).agg(
+    monthly = obs.groupBy(*keys, "year", "month").agg(
+        F.count(F.lit(1)).alias("n_total"),
+        F.count_if(F.col("value").isNull()).alias("n_missing"),
+        G.month_day_mask().alias("valid_mask"),
+    )
+    monthly = monthly.withColumn("_t", half_even_ratio("n_missing", "n_total", 1000))
+    yearly = monthly.groupBy(*keys, "year").agg(
+        *G.year_words_from_months("valid_mask"),
+        F.sum("_t").alias("_s"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    n_days = days_in_year("year")
+    summary = year_summary(F.col("year"), [F.col(f"w{i}") for i in range(WORDS)])
+    yearly = yearly.withColumn("_sum", summary).select(
+        *keys,
+        "_s",
+        "_n",
+        "year",
+        ((n_days - F.col("_sum.set_days")) / n_days).cast("double").alias("missing_rate"),
+        F.col("_sum.max_gap").alias("max_gap"),
+    )
+    series = yearly.groupBy(*keys).agg(
+        F.sum("_s").alias("_s"),
+        F.sum("_n").alias("_n"),
         F.min(F.struct((-F.col("missing_rate")).alias("neg"), F.col("year").alias("y"))).alias("_w"),
         F.max("max_gap").alias("longest_gap"),
     )
-    out = null_safe_join(null_safe_join(quality, runs, keys, "left"), worst, keys, "left")
+    mean = mean_of_tenths_rounded("_s", "_n")
+    runs = G.longest_null_run(obs).select(*keys, "run_length")
+    out = null_safe_join(series, runs, keys, "left")
     return out.select(
         *keys,
-        "mean_pct",
-        "grade",
+        mean.alias("mean_pct"),
+        quality_grade(mean).alias("grade"),
         "run_length",
         F.col("_w.y").alias("worst_year"),
         (-F.col("_w.neg")).alias("worst_rate"),

@@ -137,3 +137,19 @@ def test_duplicates_leave_continuity_unchanged(spark):
     once = G.annual_continuity(observations(export_rows(spark, rows)))
     twice = G.annual_continuity(observations(export_rows(spark, rows + rows)))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(min_value=0, max_value=10**6))
+def test_month_masks_fold_into_the_year_bitmap(spark, seed):
+    from pyspark.sql import functions as F
+
+    obs = observations(export_rows(spark, make_rows(seed)))
+    keys = ["station_name", "parameter", "year"]
+    direct = G.year_bitmaps(obs)
+    months = obs.groupBy(*keys, "month").agg(G.month_day_mask().alias("valid_mask"))
+    folded = months.groupBy(*keys).agg(*G.year_words_from_months("valid_mask"))
+    cols = keys + [f"w{i}" for i in range(6)]
+    a, b = direct.select(*cols), folded.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.where(F.col("w5") != 0).count() > 0  # late-year days are exercised
