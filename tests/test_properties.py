@@ -19,6 +19,7 @@ from tests.builders import export_rows
 
 
 def make_rows(seed: int, n_series: int = 12):
+    """Random export rows made up for the test."""
     rnd = random.Random(seed)
     rows = []
     for s in range(n_series):

@@ -16,6 +16,7 @@ from tests.builders import export_rows
 from seriesqc.operators.observations import observations
 from tests.conftest import data_dir
 
+# Station names made up for the test (hyphens, accents and apostrophes on purpose).
 NAMES = ["Bobo-Dioulasso", "Dori", "Dédougou", "Fada N'Gourma", "Kaya", "Ouagadougou"]
 
 

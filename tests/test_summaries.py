@@ -10,6 +10,7 @@ from seriesqc.operators.observations import observations, register_mismatches
 from seriesqc.sources import EXPORT_SCHEMA
 from tests.builders import d, export_rows
 
+# Export rows made up for the test.
 ROWS = [
     ("1S", "A", "RR", 2020, 1, 1, 1.0),
     ("1S", "A", "RR", 2020, 1, 1, 1.0),   # exact repeat
