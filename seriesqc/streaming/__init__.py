@@ -8,10 +8,11 @@ stopped job resumes where it left off without losing or repeating a row.
 
 from seriesqc.streaming.incremental import (
     compact_monthly_table,
+    current_continuity_table,
     current_monthly_table,
     export_stream,
     run_monthly_missing_stream,
     run_normalize_stream,
 )
 
-__all__ = ["compact_monthly_table", "current_monthly_table", "export_stream", "run_monthly_missing_stream", "run_normalize_stream"]
+__all__ = ["compact_monthly_table", "current_continuity_table", "current_monthly_table", "export_stream", "run_monthly_missing_stream", "run_normalize_stream"]

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesqc import SERIES_KEY
-from seriesqc.functions import pct_from_counts
+from seriesqc.functions import days_in_year, pct_from_counts, year_start
+from seriesqc.functions.bitmaps import WORDS, year_summary
+from seriesqc.operators.gaps import month_day_mask, year_words_from_months
 from seriesqc.operators.observations import normalize_export, observations
 from seriesqc.sources import EXPORT_SCHEMA
 
@@ -76,12 +78,16 @@ def run_monthly_missing_stream(
     A stateful streaming aggregation holds the running counts of every
     series-month in the state store under ``checkpoint_dir``.  In update mode
     each micro-batch emits the months its rows touched, late rows included,
-    with their new totals; they are written to ``updates_dir`` under the
-    batch id.  :func:`current_monthly_table` reads the newest totals per month.
+    with their new totals and the mask of days holding a valid value; they
+    are written to ``updates_dir`` under the batch id.
+    :func:`current_monthly_table` reads the newest totals per month and
+    :func:`current_continuity_table` the calendar continuity they imply.
     """
     obs = observations(export_stream(spark, landing_dir, max_files_per_trigger))
     counts = obs.groupBy(*MONTH_KEY).agg(
-        F.count(F.lit(1)).alias("n_total"), F.count_if(F.col("value").isNull()).alias("n_missing")
+        F.count(F.lit(1)).alias("n_total"),
+        F.count_if(F.col("value").isNull()).alias("n_missing"),
+        month_day_mask().alias("valid_mask"),
     )
     query = (
         counts.writeStream.outputMode("update")
@@ -109,6 +115,21 @@ def _latest_snapshot(spark: SparkSession, snapshots_dir: str | None) -> DataFram
     return latest.where(F.col("attempt") == first_attempt).drop("attempt")
 
 
+def _latest_months(spark: SparkSession, updates_dir: str, snapshots_dir: str | None) -> DataFrame:
+    """Newest totals and day mask of every series-month, from the snapshot and later updates."""
+    updates = spark.read.parquet(updates_dir).drop("attempt")
+    cols = [*MONTH_KEY, "n_total", "n_missing", "valid_mask"]
+    snap = _latest_snapshot(spark, snapshots_dir)
+    if snap is not None:
+        upto = snap.select("upto").first()[0]
+        base = snap.select(*cols, F.col("upto").cast("long").alias("batch_id"))
+        updates = base.unionByName(updates.where(F.col("batch_id") > upto).select(*cols, "batch_id"))
+    latest = updates.groupBy(*MONTH_KEY).agg(
+        F.max_by(F.struct("n_total", "n_missing", "valid_mask"), "batch_id").alias("c")
+    )
+    return latest.select(*MONTH_KEY, "c.n_total", "c.n_missing", "c.valid_mask")
+
+
 def current_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir: str | None = None) -> DataFrame:
     """The monthly missing table: for each month the totals of its latest update.
 
@@ -116,20 +137,28 @@ def current_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir:
     updates of later batches are read (the batch id is a partition column, so
     older update folders are pruned from the scan).
     """
-    updates = spark.read.parquet(updates_dir).drop("attempt")
-    snap = _latest_snapshot(spark, snapshots_dir)
-    if snap is not None:
-        upto = snap.select("upto").first()[0]
-        base = snap.select(*MONTH_KEY, "n_total", "n_missing", F.col("upto").cast("long").alias("batch_id"))
-        updates = base.unionByName(updates.where(F.col("batch_id") > upto).select(*MONTH_KEY, "n_total", "n_missing", "batch_id"))
-    latest = updates.groupBy(*MONTH_KEY).agg(
-        F.max_by(F.struct("n_total", "n_missing"), "batch_id").alias("c")
-    )
-    return latest.select(
-        *MONTH_KEY,
-        F.col("c.n_total").alias("n_total"),
-        F.col("c.n_missing").alias("n_missing"),
-        pct_from_counts("c.n_missing", "c.n_total").alias("pct_miss"),
+    months = _latest_months(spark, updates_dir, snapshots_dir)
+    return months.select(*MONTH_KEY, "n_total", "n_missing", pct_from_counts("n_missing", "n_total").alias("pct_miss"))
+
+
+def current_continuity_table(spark: SparkSession, updates_dir: str, snapshots_dir: str | None = None) -> DataFrame:
+    """Annual calendar continuity implied by the current monthly day masks.
+
+    The same table as :func:`seriesqc.operators.gaps.annual_continuity` on
+    everything loaded so far, kept current by the monthly stream.
+    """
+    months = _latest_months(spark, updates_dir, snapshots_dir)
+    years = months.groupBy(*SERIES_KEY, "year").agg(*year_words_from_months("valid_mask"))
+    n_days = days_in_year("year")
+    s = year_summary(F.col("year"), [F.col(f"w{i}") for i in range(WORDS)])
+    start = F.when(F.col("_s.max_gap") > 0, F.date_add(year_start("year"), F.col("_s.gap_offset")))
+    return years.withColumn("_s", s).select(
+        *SERIES_KEY,
+        "year",
+        ((n_days - F.col("_s.set_days")) / n_days).cast("double").alias("missing_rate"),
+        F.col("_s.max_gap").alias("max_gap"),
+        start.alias("gap_start"),
+        F.date_add(start, F.col("_s.max_gap") - 1).alias("gap_end"),
     )
 
 
@@ -141,8 +170,8 @@ def compact_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir:
     Returns the last batch id the snapshot covers.
     """
     upto = spark.read.parquet(updates_dir).agg(F.max("batch_id")).first()[0]
-    current = current_monthly_table(spark, updates_dir, snapshots_dir)
-    current.select(*MONTH_KEY, "n_total", "n_missing").write.parquet(
+    current = _latest_months(spark, updates_dir, snapshots_dir)
+    current.select(*MONTH_KEY, "n_total", "n_missing", "valid_mask").write.parquet(
         f"{snapshots_dir}/upto={upto}/attempt={uuid.uuid4().hex}"
     )
     return int(upto)
