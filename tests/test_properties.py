@@ -154,3 +154,63 @@ def test_month_masks_fold_into_the_year_bitmap(spark, seed):
     a, b = direct.select(*cols), folded.select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where(F.col("w5") != 0).count() > 0  # late-year days are exercised
+
+
+def brute_resolve(station: str, years: str, names: set[str]):
+    if "," in station:
+        chosen = set(station.split(","))
+    elif ";" in station:
+        chosen = set(station.split(";"))
+    elif station in names:
+        chosen = {station}
+    elif "-" in station:
+        parts = station.split("-")
+        lo, hi = sorted(parts[:2])
+        chosen = {n for n in names if lo <= n <= hi}
+    else:
+        chosen = {station}
+
+    def as_int(t):
+        try:
+            return int(t)
+        except ValueError:
+            return None
+
+    if len(years) <= 4:
+        bounds = (as_int(years), as_int(years))
+    else:
+        p = years.split("-")
+        bounds = (as_int(p[0]), as_int(p[1]) if len(p) > 1 else None)
+    return {(n, *bounds) for n in chosen}
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(min_value=0, max_value=10**6))
+def test_request_resolution_matches_brute_force(spark, seed):
+    from seriesqc.operators import requests as Q
+
+    rnd = random.Random(seed)
+    # Station names made up for the test, some hyphenated, with accents and case variants.
+    names = {"Bobo-Dioulasso", "Dori", "Dédougou", "Fada N'Gourma", "Kaya", "kaya", "Ouaga-Centre", "Zé"}
+    pool = sorted(names) + ["Nowhere", " Kaya"]
+    reqs = []
+    for rid in range(40):
+        kind = rnd.choice(["list", "semi", "single", "range", "range_rev", "hyphen_name"])
+        a, b = rnd.sample(pool, 2)
+        station = {
+            "list": f"{a},{b}", "semi": f"{a};{b}", "single": a, "range": f"{min(a, b)}-{max(a, b)}",
+            "range_rev": f"{max(a, b)}-{min(a, b)}", "hyphen_name": rnd.choice(["Bobo-Dioulasso", "Ouaga-Centre"]),
+        }[kind]
+        years = rnd.choice(["2020", "2019-2021", "2021-2019", "1990"])
+        reqs.append((rid, station, years, "RR", None, False, None))
+        reqs.append((rid, station, years, "RR", None, False, None))  # a repeated request row
+    req_df = spark.createDataFrame(
+        reqs, "request_id long, station string, years string, variable string, station_type string, "
+        "show_map boolean, requested_at timestamp_ntz",
+    )
+    names_df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {}
+    for r in Q.resolve_requests(req_df, names_df).collect():
+        got.setdefault(r.request_id, set()).add((r.station_name, r.year_from, r.year_to))
+    for rid, station, years, *_ in reqs[::2]:
+        assert got.get(rid, set()) == brute_resolve(station, years, names), (station, years)
