@@ -127,3 +127,13 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export station codes and names that disagree with the station register."""
     return O.register_mismatches(export_table(spark, data_dir), register_table(spark, data_dir))
+
+
+def export_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export as the observation table partitioned by element and year; returns it as read back."""
+    from seriesqc.sources.lake import read_lake, write_lake
+
+    path = write_lake(export_table(spark, data_dir), run_folder(spark, "export_lake") + "/observations")
+    return read_lake(spark, path).select(
+        "gh_id", "station_type", "station_name", "parameter", "year", "month", "day", "value", "obs_date", "loaded_at"
+    )

@@ -13,12 +13,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriesqc.functions import build_date, station_type_from_id
 
-LAKE_COLUMNS = ["gh_id", "station_name", "day", "month", "value", "loaded_at"]
 PARTITION_COLUMNS = ["parameter", "year"]
 
+# Stored columns followed by the partition columns; reading with this schema
+# keeps element codes as text even when a code looks like a number.
+LAKE_SCHEMA = T.StructType(
+    [
+        T.StructField("gh_id", T.StringType()),
+        T.StructField("station_name", T.StringType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("parameter", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+    ]
+)
+
 
 def write_lake(export: DataFrame, path: str, files_per_partition: int = 1, mode: str = "errorifexists") -> str:
     """Write export rows as the partitioned observation table.
@@ -45,16 +60,16 @@ def write_lake(export: DataFrame, path: str, files_per_partition: int = 1, mode:
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Observation rows from the partitioned table, in the operators' canonical form."""
-    lake = spark.read.parquet(path)
+    lake = spark.read.schema(LAKE_SCHEMA).parquet(path)
     return lake.select(
         "gh_id",
         station_type_from_id("gh_id").alias("station_type"),
         "station_name",
         "parameter",
-        F.col("year").cast("int").alias("year"),
+        "year",
         "month",
         "day",
         "value",
-        build_date(F.col("year").cast("int"), "month", "day").alias("obs_date"),
+        build_date("year", "month", "day").alias("obs_date"),
         "loaded_at",
     )
