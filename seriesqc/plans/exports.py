@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesqc import SERIES_KEY
+from seriesqc.functions import days_in_year, pct_from_counts, year_start
+from seriesqc.functions.bitmaps import WORDS, year_summary
 from seriesqc.operators import completeness as C
+from seriesqc.operators import gaps as G
 from seriesqc.operators import reshape as R
 from seriesqc.plans.common import observation_rows
 from seriesqc.session import run_folder
@@ -67,9 +71,15 @@ def write_dashboard_tables(monthly_source: DataFrame, spark: SparkSession, out_r
 
     The monthly table is written first; the indicators, trend, seasonal
     profile, quality table, heatmap matrix and cells and the wide export are
-    then derived from that written copy, one small job each.  Returns one row
-    per table with the number of rows written.
+    then derived from that written copy, one small job each.  When the source
+    also carries ``valid_mask`` (days with a valid value, see
+    :func:`monthly_with_day_masks`), the annual calendar continuity is derived
+    from it as well.  Returns one row per table with the number of rows written.
     """
+    masks_path = None
+    if "valid_mask" in monthly_source.columns:
+        masks_path = write_parquet(monthly_source, f"{out_root}/_monthly_masks")
+        monthly_source = spark.read.parquet(masks_path).drop("valid_mask")
     monthly_path = write_parquet(monthly_source, f"{out_root}/monthly")
     monthly = spark.read.parquet(monthly_path)
     derived = {
@@ -84,6 +94,8 @@ def write_dashboard_tables(monthly_source: DataFrame, spark: SparkSession, out_r
         "heatmap_cells": R.heatmap_cells(monthly),
         "wide": R.export_wide(monthly),
     }
+    if masks_path is not None:
+        derived["annual_continuity"] = continuity_from_month_masks(spark.read.parquet(masks_path))
     paths = {"monthly": monthly_path}
     for name, df in derived.items():
         paths[name] = write_parquet(df, f"{out_root}/{name}")
@@ -97,7 +109,32 @@ def write_dashboard_tables(monthly_source: DataFrame, spark: SparkSession, out_r
     return out
 
 
+def monthly_with_day_masks(obs: DataFrame) -> DataFrame:
+    """The monthly missing table plus ``valid_mask``, the days of the month holding a valid value."""
+    return obs.groupBy(*SERIES_KEY, "year", "month").agg(
+        F.count(F.lit(1)).alias("n_total"),
+        F.count_if(F.col("value").isNull()).alias("n_missing"),
+        G.month_day_mask().alias("valid_mask"),
+    ).withColumn("pct_miss", pct_from_counts("n_missing", "n_total"))
+
+
+def continuity_from_month_masks(months: DataFrame) -> DataFrame:
+    """Annual calendar continuity from monthly day masks (same rows as the continuity job)."""
+    years = months.groupBy(*SERIES_KEY, "year").agg(*G.year_words_from_months("valid_mask"))
+    n_days = days_in_year("year")
+    s = year_summary(F.col("year"), [F.col(f"w{i}") for i in range(WORDS)])
+    start = F.when(F.col("_s.max_gap") > 0, F.date_add(year_start("year"), F.col("_s.gap_offset")))
+    return years.withColumn("_s", s).select(
+        *SERIES_KEY,
+        "year",
+        ((n_days - F.col("_s.set_days")) / n_days).cast("double").alias("missing_rate"),
+        F.col("_s.max_gap").alias("max_gap"),
+        start.alias("gap_start"),
+        F.date_add(start, F.col("_s.max_gap") - 1).alias("gap_end"),
+    )
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all dashboard tables from one pass over the export."""
-    monthly = C.monthly_missing(observation_rows(spark, data_dir))
+    """Refresh all dashboard tables, and the annual continuity, from one pass over the export."""
+    monthly = monthly_with_day_masks(observation_rows(spark, data_dir))
     return write_dashboard_tables(monthly, spark, run_folder(spark, "dashboard_refresh"))

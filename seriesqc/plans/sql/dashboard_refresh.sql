@@ -13,3 +13,4 @@ UNION ALL SELECT 'quality', count(*) FROM (SELECT DISTINCT station_name, paramet
 UNION ALL SELECT 'heatmap', count(*) FROM (SELECT DISTINCT station_name, parameter, year FROM monthly)
 UNION ALL SELECT 'heatmap_cells', count(*) FROM monthly
 UNION ALL SELECT 'wide', count(*) FROM (SELECT DISTINCT station_name, parameter, year FROM monthly)
+UNION ALL SELECT 'annual_continuity', count(*) FROM (SELECT DISTINCT station_name, parameter, year FROM monthly)

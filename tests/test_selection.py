@@ -171,8 +171,11 @@ def test_dashboard_tables_equal_their_jobs(spark, tmp_path):
 
     folder = data_dir("sf0.001")
     out = str(tmp_path / "dash")
-    exports.write_dashboard_tables(C.monthly_missing(observation_rows(spark, folder)), spark, out)
+    exports.write_dashboard_tables(exports.monthly_with_day_masks(observation_rows(spark, folder)), spark, out)
+    from seriesqc.plans import gaps
+
     pairs = {
+        "annual_continuity": gaps.annual_continuity,
         "monthly": completeness.monthly_missing,
         "quality": completeness.quality_indicators,
         "heatmap": completeness.heatmap_matrix,
