@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``, so that a task holds few documents at once."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype="int64") // size)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def row_keys(doc_id: Column, text: Column) -> list[Column]:
     """Two 64-bit hashes, ``key_a`` and ``key_b``, that identify a row by its id and text, nulls included."""
     parts = [doc_id.isNull(), doc_id, text.isNull(), text]
