@@ -16,7 +16,6 @@ Windows are compared by two independent 64-bit hashes of their words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,48 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesqc.llm.common import in_chunks, read_table, stored
+from seriesqc.llm.hashing import mixed_bits, range_hash, running_sums, word_hashes
 
 #: Words of a passage that may occur once only.
 WINDOW = 50
 
-_BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
-_BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype="uint64")
-_BYTE_BASE, _WORD_BASE, _STRETCH_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD95, 0xA0761D6478BD642D
-
-
-@lru_cache
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, "uint64")
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """Running sums of the values times powers of the base, and the inverse powers; for :func:`_range_hash`."""
-    size = 1 << max(int(len(values)).bit_length(), 10)
-    sums = np.zeros(len(values) + 1, "uint64")
-    np.cumsum(values * _powers(base, size)[: len(values)], out=sums[1:])
-    return sums, _powers(pow(base, -1, 1 << 64), size)
-
-
-def _range_hash(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the values from ``start`` to before ``end``, wherever they stand."""
-    return _mixed((sums[0][end] - sums[0][start]) * sums[1][start])
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xE9846AF9B1A615D)
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xE9846AF9B1A615D) ^ (x >> np.uint64(28))
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word between ASCII blanks."""
-    data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(_BLANK[data], prepend=True, append=True))
-    if not len(edges):
-        return np.zeros(0, "uint64")
-    return _range_hash(_sums(_BYTES[data], _BYTE_BASE), edges[::2], edges[1::2])
+_WORD_BASE, _STRETCH_BASE = 0xD6E8FEB86659FD95, 0xA0761D6478BD642D
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -78,18 +41,18 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     if len(words) < window:
         return (np.zeros(0, "uint64"),) * 2 + (np.zeros(0, "int64"),) * 2
     starts = np.arange(len(words) - half + 1)
-    halves = _range_hash(_sums(words, _WORD_BASE), starts, starts + half)
+    halves = range_hash(running_sums(words, _WORD_BASE), starts, starts + half)
     inside = np.lib.stride_tricks.sliding_window_view(halves, window - half + 1)
     chosen = inside.argmin(axis=1) + np.arange(len(inside))
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     last = np.append(first[1:], len(chosen)) - 1
     at = chosen[first]
-    stretch = _range_hash(_sums(words, _STRETCH_BASE), first, last + window)
-    return halves[at], _mixed(stretch + ((at - first) * 64 + last - first).astype("uint64")), first, last
+    stretch = range_hash(running_sums(words, _STRETCH_BASE), first, last + window)
+    return halves[at], mixed_bits(stretch + ((at - first) * 64 + last - first).astype("uint64")), first, last
 
 
 def window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    return _range_hash(_sums(words, _STRETCH_BASE), starts, starts + window)
+    return range_hash(running_sums(words, _STRETCH_BASE), starts, starts + window)
 
 
 def _long(values: np.ndarray) -> pa.Array:
