@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesqc import SERIES_KEY
-from seriesqc.functions import pct_from_counts, quality_grade, severity_level
+from seriesqc.functions import half_even_ratio, pct_from_counts, quality_grade, severity_level
 from seriesqc.operators.gaps import runs_and_extremes
 from seriesqc.operators.joins import bounded_broadcast, null_safe_join
 
@@ -42,9 +42,16 @@ def series_availability(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Dat
     )
 
 
+# Values below this size are summed exactly, as whole millionths.
+_EXACT_BELOW = 1e6
+
+
 def _value_moments_by_year(v: F.Column) -> list[F.Column]:
     """Per-year value aggregates combined by :func:`_value_statistics_of_years`."""
+    exact = F.abs(v) < _EXACT_BELOW
     return [
+        F.try_sum(F.when(exact, F.rint(v * 1_000_000).cast("long"))).alias("y_millionths"),
+        F.count_if(exact).alias("n_exact"),
         F.count(v).alias("n_present"),
         F.min(v).alias("v_min"),
         F.max(v).alias("v_max"),
@@ -57,7 +64,10 @@ def _value_moments_by_year(v: F.Column) -> list[F.Column]:
 def _value_statistics_of_years(yearly: DataFrame, keys: Sequence[str], extra: Sequence[F.Column] = ()) -> DataFrame:
     """Combine per-year value aggregates into per-series statistics.
 
-    The mean is the sum of values over their count; the deviation pools the
+    The mean is the exact sum of the values, taken to six decimals, over their
+    count, so neither the order of the rows nor the partitioning changes how it
+    rounds; series with values of a million or more are summed as doubles.  The
+    deviation pools the
     years' sums of squared deviations around that mean (Chan's formula), so
     values are never summed as squares.  Both the profile card and the value
     statistics use this, so they agree to the last digit.
@@ -67,6 +77,8 @@ def _value_statistics_of_years(yearly: DataFrame, keys: Sequence[str], extra: Se
         F.min("v_min").alias("_vmin"),
         F.max("v_max").alias("_vmax"),
         F.sum("y_sum").alias("_sum"),
+        F.try_sum("y_millionths").alias("_millionths"),
+        F.sum(F.when(F.col("y_millionths").isNotNull(), F.col("n_exact"))).alias("_exact"),
         F.collect_list(
             F.when(F.col("n_present") > 0, F.struct(F.col("n_present").alias("n"), "y_mean", "y_m2"))
         ).alias("_moments"),
@@ -79,14 +91,16 @@ def _value_statistics_of_years(yearly: DataFrame, keys: Sequence[str], extra: Se
         F.lit(0.0),
         lambda acc, m: acc + m["y_m2"] + m["n"] * (m["y_mean"] - mean) * (m["y_mean"] - mean),
     )
+    hundredths = F.signum("_millionths") * half_even_ratio(F.abs("_millionths"), n * 10_000)
+    exact_mean = F.when((F.col("_exact") == n) & F.col("_millionths").isNotNull(), hundredths / 100.0)
     return agg.withColumns(
         {
             "v_min": F.bround("_vmin", 2),
             "v_max": F.bround("_vmax", 2),
-            "v_mean": F.bround(F.when(n > 0, mean), 2),
+            "v_mean": F.coalesce(exact_mean, F.bround(F.when(n > 0, mean), 2)),
             "v_sd": F.bround(F.when(n > 1, F.sqrt(m2 / (n - 1))), 2),
         }
-    ).drop("_n", "_vmin", "_vmax", "_sum", "_moments")
+    ).drop("_n", "_vmin", "_vmax", "_sum", "_millionths", "_exact", "_moments")
 
 
 def value_statistics(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:

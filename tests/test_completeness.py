@@ -82,6 +82,19 @@ def test_value_statistics_and_extremes(spark):
     assert P.series_availability(obs).collect()[0].pct_miss == 16.7
 
 
+def test_mean_rounds_exact_ties_to_even_for_any_partitioning(spark):
+    # Sets of values, made up for the test, whose exact mean is a tie.
+    for values, mean in (
+        ([22.9, 23.0, 23.0, 23.0], 22.98),
+        ([57.5, 57.5, 57.5, 57.6], 57.52),
+        ([1013.4, 1013.5, 1013.5, 1013.5], 1013.48),
+        ([-22.9, -23.0, -23.0, -23.0], -22.98),
+    ):
+        obs = series_rows(spark, values * 50)
+        means = {P.value_statistics(obs.repartition(n)).collect()[0].v_mean for n in (1, 3, 7)}
+        assert means == {mean}, values
+
+
 def test_statistics_of_one_and_no_value(spark):
     one = P.value_statistics(series_rows(spark, [4.0])).collect()[0]
     assert one.v_mean == 4.0 and one.v_sd is None
