@@ -35,8 +35,8 @@ def write_comparison_csv(matrix: DataFrame, out_dir: str) -> str:
 def comparison_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cross-station comparison matrix as CSV; returns the rows written."""
     matrix = R.comparison_matrix(C.station_comparison(observation_rows(spark, data_dir)))
-    path = write_comparison_csv(matrix, run_folder(spark, "comparison_export"))
-    return spark.read.schema(matrix.schema).option("header", True).option("nullValue", "NA").csv(path)
+    write_comparison_csv(matrix, run_folder(spark, "comparison_export"))
+    return matrix
 
 
 def write_dashboard_bundle(monthly_source: DataFrame, spark: SparkSession, out_root: str) -> DataFrame:

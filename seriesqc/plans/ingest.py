@@ -22,18 +22,12 @@ from seriesqc.sources.upload import activate_upload, ingest_upload, upload_obser
 def normalize_export_to(spark: SparkSession, export_path: str, out_path: str) -> DataFrame:
     """Normalise an export read with its explicit schema and write it as headed CSV (null as NA).
 
-    Returns the written table read back, so the result is exactly what was written.
+    Returns the normalised rows themselves: read back from CSV, the text NA
+    would be null and a name with a line break could split a row.
     """
     normalized = O.normalize_export(read_export(spark, export_path))
     write_csv(normalized, out_path)
-    schema = normalized.schema
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", "NA")
-        .csv(out_path)
-        .select(*OBSERVATION_COLUMNS)
-    )
+    return normalized.select(*OBSERVATION_COLUMNS)
 
 
 def export_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,20 +98,20 @@ def run_monthly_missing_stream(
     query.awaitTermination()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _latest_snapshot(spark: SparkSession, snapshots_dir: str | None) -> DataFrame | None:
-    if not snapshots_dir:
+    """The newest snapshot that was written to its end; others are not listed in ``complete``."""
+    if not snapshots_dir or not _exists(spark, f"{snapshots_dir}/complete"):
         return None
-    try:
-        snaps = spark.read.parquet(snapshots_dir)
-    except AnalysisException:
+    listed = spark.read.parquet(f"{snapshots_dir}/complete")
+    newest = listed.orderBy(F.col("upto").desc(), "attempt").first()
+    if newest is None:
         return None
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None
-    latest = snaps.where(F.col("upto") == upto)
-    # Two attempts of one snapshot hold the same rows; keep one of them.
-    first_attempt = latest.agg(F.min("attempt")).first()[0]
-    return latest.where(F.col("attempt") == first_attempt).drop("attempt")
+    return spark.read.parquet(f"{snapshots_dir}/months/{newest.attempt}").withColumn("upto", F.lit(newest.upto))
 
 
 def _latest_months(spark: SparkSession, updates_dir: str, snapshots_dir: str | None) -> DataFrame:
@@ -167,11 +166,13 @@ def compact_monthly_table(spark: SparkSession, updates_dir: str, snapshots_dir:
 
     Readers then start from the snapshot and skip the update folders it
     covers, so reading cost stays bounded however many micro-batches have run.
+    A snapshot counts only once it is listed as complete, after its last file.
     Returns the last batch id the snapshot covers.
     """
     upto = spark.read.parquet(updates_dir).agg(F.max("batch_id")).first()[0]
     current = _latest_months(spark, updates_dir, snapshots_dir)
-    current.select(*MONTH_KEY, "n_total", "n_missing", "valid_mask").write.parquet(
-        f"{snapshots_dir}/upto={upto}/attempt={uuid.uuid4().hex}"
-    )
+    attempt = uuid.uuid4().hex
+    current.select(*MONTH_KEY, "n_total", "n_missing", "valid_mask").write.parquet(f"{snapshots_dir}/months/{attempt}")
+    written = spark.range(1).select(F.lit(int(upto)).cast("long").alias("upto"), F.lit(attempt).alias("attempt"))
+    written.write.mode("append").parquet(f"{snapshots_dir}/complete")
     return int(upto)
