@@ -17,7 +17,7 @@ from seriesqc.operators.observations import observations
 from tests.conftest import data_dir
 
 # Station names made up for the test (hyphens, accents and apostrophes on purpose).
-NAMES = ["Bobo-Dioulasso", "Dori", "Dédougou", "Fada N'Gourma", "Kaya", "Ouagadougou"]
+NAMES = ["Balo-Morinda", "Demo", "Démirou", "Fela N'Tirma", "Kelo", "Orvanda"]
 
 
 def names_frame(spark):
@@ -35,27 +35,27 @@ def resolve(spark, station, years="2020-2021"):
 
 
 def test_hyphenated_name_is_one_station(spark):
-    assert resolve(spark, "Bobo-Dioulasso")[0] == ["Bobo-Dioulasso"]
+    assert resolve(spark, "Balo-Morinda")[0] == ["Balo-Morinda"]
 
 
 def test_reversed_range_in_binary_order(spark):
-    assert resolve(spark, "Kaya-Dori")[0] == ["Dori", "Dédougou", "Fada N'Gourma", "Kaya"]
-    assert resolve(spark, "Dori-Kaya")[0] == ["Dori", "Dédougou", "Fada N'Gourma", "Kaya"]
+    assert resolve(spark, "Kelo-Demo")[0] == ["Demo", "Démirou", "Fela N'Tirma", "Kelo"]
+    assert resolve(spark, "Demo-Kelo")[0] == ["Demo", "Démirou", "Fela N'Tirma", "Kelo"]
 
 
 def test_lists_are_not_trimmed(spark):
-    assert resolve(spark, "Dori, Kaya")[0] == [" Kaya", "Dori"]
-    assert resolve(spark, "Dori;Kaya")[0] == ["Dori", "Kaya"]
+    assert resolve(spark, "Demo, Kelo")[0] == [" Kelo", "Demo"]
+    assert resolve(spark, "Demo;Kelo")[0] == ["Demo", "Kelo"]
     assert resolve(spark, "Nowhere")[0] == ["Nowhere"]
 
 
 def test_year_selectors(spark):
-    assert resolve(spark, "Dori", "2020")[1] == {(2020, 2020)}
-    assert resolve(spark, "Dori", "2021-2019")[1] == {(2021, 2019)}
+    assert resolve(spark, "Demo", "2020")[1] == {(2020, 2020)}
+    assert resolve(spark, "Demo", "2021-2019")[1] == {(2021, 2019)}
 
 
 def test_range_fallback_without_broadcast(spark):
-    ranges = spark.createDataFrame([(1, "Dori", "Kaya")], "request_id long, lo string, hi string")
+    ranges = spark.createDataFrame([(1, "Demo", "Kelo")], "request_id long, lo string, hi string")
     small = Q._names_in_ranges(ranges, names_frame(spark), names_fit=True)
     large = Q._names_in_ranges(ranges, names_frame(spark), names_fit=False)
     assert sorted(r.name for r in small.collect()) == sorted(r.name for r in large.collect())
@@ -148,15 +148,15 @@ def test_request_without_stations_counts_zero(spark):
 def test_station_range_binary_and_french_order(spark):
     rows = [("1S", n, "RR", 2020, 1, 1, 1.0) for n in NAMES]
     obs = observations(export_rows(spark, rows))
-    binary = sorted(r.station_name for r in S.filter_station_range(obs, "Kaya", "Dori").collect())
-    french = sorted(r.station_name for r in S.filter_station_range(obs, "Kaya", "Dori", collation="fr").collect())
-    assert binary == ["Dori", "Dédougou", "Fada N'Gourma", "Kaya"]
-    assert french == ["Dori", "Fada N'Gourma", "Kaya"]
+    binary = sorted(r.station_name for r in S.filter_station_range(obs, "Kelo", "Demo").collect())
+    french = sorted(r.station_name for r in S.filter_station_range(obs, "Kelo", "Demo", collation="fr").collect())
+    assert binary == ["Demo", "Démirou", "Fela N'Tirma", "Kelo"]
+    assert french == ["Demo", "Fela N'Tirma", "Kelo"]
 
 
 def test_range_resolution_same_on_both_paths(spark):
     req = spark.createDataFrame(
-        [(1, "Kaya-Dori", "2020", "RR", None, False, None), (2, "Dori", "2020", "RR", None, False, None)],
+        [(1, "Kelo-Demo", "2020", "RR", None, False, None), (2, "Demo", "2020", "RR", None, False, None)],
         "request_id long, station string, years string, variable string, station_type string, show_map boolean, "
         "requested_at timestamp_ntz",
     )
