@@ -26,7 +26,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, so a lost executor costs a re-read instead of a
     recomputation, and it fixes values such as partition numbers that a second
-    evaluation could give differently.
+    evaluation could give differently.  Totals per key are stored before they
+    are joined back: Spark splits a hot key's rows only if both sides of the join
+    come straight from a shuffle.
     """
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)

@@ -104,10 +104,10 @@ def text_names(
 
 def _paired(current: DataFrame) -> DataFrame:
     """Name each pair of adjacent names; a name left over at the end is paired with nothing (-1)."""
-    side = lambda odd: F.max(F.when(F.col("place") % 2 == odd, F.col("name")))
+    left, right = (F.max(F.when(F.col("place") % 2 == odd, F.col("name"))) for odd in (0, 1))
     pairs = stored(
         current.groupBy("row", "blocks", F.floor(F.col("place") / 2).cast("int").alias("place")).agg(
-            side(0).alias("left"), F.coalesce(side(1), F.lit(-1)).alias("right")
+            left.alias("left"), F.coalesce(right, F.lit(-1)).alias("right")
         ),
         "name-pairs",
     )
@@ -127,7 +127,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = stored(text_names(docs, id_col, text_col), "named-rows")
     best = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best")
     groups = named.groupBy("level", "name").agg(best, F.count(F.lit(1)).alias("group_size"))
-    return named.join(groups, ["level", "name"]).select(
+    return named.join(stored(groups, "text-groups"), ["level", "name"]).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",

@@ -30,9 +30,9 @@ def components(links: DataFrame) -> DataFrame:
             edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
         roots = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-        larger = both.join(roots, "node").where("other > node").select(F.col("other").alias("high"), F.col("root").alias("low"))
+        larger = both.join(stored(roots, "graph-roots"), "node").where("other > node").select(F.col("other").alias("high"), F.col("root").alias("low"))
         larger = stored(larger.distinct(), "graph-larger")
-        roots = larger.groupBy("high").agg(F.min("low").alias("root"))
+        roots = stored(larger.groupBy("high").agg(F.min("low").alias("root")), "graph-roots")
         smaller = larger.join(roots, "high").select(F.col("low").alias("high"), F.col("root").alias("low"))
         hooked = smaller.where("high != low").unionByName(roots.select("high", F.col("root").alias("low")))
         edges = stored(hooked.distinct(), "graph-links")

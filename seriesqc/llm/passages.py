@@ -118,9 +118,9 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     found = stored(_anchor_rows(texts, window), "passage-anchors")
     halves = found.groupBy("half").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    repeated = stored(found.join(halves.select("half"), "half"), "passage-repeats")
+    repeated = stored(found.join(stored(halves.select("half"), "passage-halves"), "half"), "passage-repeats")
     earliest = repeated.groupBy("half", "stretch").agg(F.min("doc").alias("earliest"))
-    stretches = stored(repeated.join(earliest, ["half", "stretch"]), "passage-stretches")
+    stretches = stored(repeated.join(stored(earliest, "passage-earliest"), ["half", "stretch"]), "passage-stretches")
     spans = stretches.where("doc > earliest").select(
         "key", F.col("first").alias("start"), (F.col("first") + F.col("more") + window).alias("end")
     )
@@ -128,11 +128,11 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     # The earliest document stands for all with the same stretch; its windows are compared with the other stretches'.
     stretches = stretches.where("doc = earliest")
     mixed = stretches.groupBy("half").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    open_spans = stretches.join(mixed.select("half"), "half")
+    open_spans = stretches.join(stored(mixed.select("half"), "passage-halves"), "half")
     by_text = open_spans.groupBy("key").agg(F.collect_list(F.struct("half", "first", "more")).alias("spans"))
     windows = stored(_single_windows(texts.join(by_text, "key"), window), "passage-windows")
     earliest = windows.groupBy("half", "hash").agg(F.min("doc").alias("earliest"))
-    single = windows.join(earliest, ["half", "hash"]).where("doc > earliest")
+    single = windows.join(stored(earliest, "passage-earliest"), ["half", "hash"]).where("doc > earliest")
     spans = spans.unionByName(
         single.select("key", F.col("first").alias("start"), (F.col("first") + window).alias("end"))
     )
