@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
     nodes = stored(nodes.dropDuplicates(["node"]), "near-nodes")
     buckets = nodes.select("node", F.explode("bands").alias("band"))
     ends = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(buckets.join(ends, "band"), "near-buckets")
+    shared = stored(buckets.join(stored(ends, "near-bands"), "band"), "near-buckets")
 
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
     first = shared.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other").select(*pair)
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
     placed = shared.select("node", "band").join(labels, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(mixed.where("low < high").select("band"), "band"), "near-apart")
+    placed = stored(placed.join(stored(mixed.where("low < high").select("band"), "near-bands"), "band"), "near-apart")
     others = placed.toDF("band", "other", "beyond")
     rest = placed.join(others, "band").where("component < beyond").select(*pair).distinct()
     rest = rest.join(first.distinct(), ["a", "b"], "left_anti")
@@ -206,7 +206,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
     grouped = stored(grouped.withColumn("component", alone).drop("node"), "near-groups")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key_a", "key_b")).alias("best")
     firsts = grouped.where("component is not null").groupBy("component").agg(best)
-    chosen = grouped.join(firsts, "component", "left")
+    chosen = grouped.join(stored(firsts, "near-firsts"), "component", "left")
     own = (F.col("key_a") == F.col("best.key_a")) & (F.col("key_b") == F.col("best.key_b"))
     return chosen.select(
         "doc_id",

@@ -135,10 +135,11 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token file in their order: ``doc_id``, ``start`` (ids of all documents before) and ``ids``."""
     blocks = spark.read.parquet(path)
     sizes = blocks.select("part", "block", F.element_at("starts", -1).cast("long").alias("size"))
-    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
-    parts = parts.select("part", F.sum("size").over(earlier().orderBy("part")).alias("before_part"))
-    before = F.coalesce(F.sum("size").over(earlier("part").orderBy("block")), F.lit(0))
+    parts = parts.select("part", F.sum("size").over(earlier_parts).alias("before_part"))
+    before = F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
     starts = sizes.select("part", "block", before.alias("before"))
     starts = starts.join(F.broadcast(parts), "part").select(
         "part", "block", (F.col("before") + F.coalesce("before_part", F.lit(0))).alias("before")

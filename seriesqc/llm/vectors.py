@@ -36,8 +36,8 @@ NARROW = 0.12
 
 def usable(label: Column, vector: Column) -> Column:
     """Whether a vector can be linked: labelled, without null or non-finite components, and not zero."""
-    odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    found = label.isNotNull() & vector.isNotNull() & ~F.exists(vector, odd) & F.exists(vector, lambda x: x != 0)
+    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    found = label.isNotNull() & vector.isNotNull() & ~odd & F.exists(vector, lambda x: x != 0)
     return F.coalesce(found, F.lit(False))
 
 
@@ -172,7 +172,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     )
     placed = stored(rows.select("vec_id", "point").join(known, "point", "left"), "vector-groups")
     firsts = placed.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("first"))
-    found = placed.join(firsts, "component", "left").withColumn("component_id", F.coalesce("first", "vec_id"))
+    found = placed.join(stored(firsts, "vector-firsts"), "component", "left").withColumn("component_id", F.coalesce("first", "vec_id"))
     return found.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
