@@ -6,7 +6,8 @@ posterior probability that its similarity reaches the threshold has fallen below
 a chosen miss probability.  What survives is confirmed on the full shingle sets.
 
 Documents with the same set are one node.  In each band bucket, all nodes are
-first compared with two of them, and linked nodes join components.  Only pairs
+first compared with two of them, one being the node that shares buckets with most
+others: the likely original of a group of edited copies.  Linked nodes join components.  Only pairs
 that share a bucket and are still in different components are compared after
 that, so a large group of near copies costs a few comparisons per document, and
 no pair that could join two components is left out.
@@ -20,6 +21,7 @@ from functools import cache
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ BATCH = 20
 #: A pair is dropped when its similarity reaches the threshold with less than this probability.
 MISS = 1e-7
 
+#: Signatures and shingle sets that one side of a comparison within a bucket holds.
+BLOCK_BYTES = 4 << 20
+
 _SHINGLE_BASE = 0xC2B2AE3D27D4EB4F
 
 
@@ -154,6 +159,57 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _block_links(frame: pd.DataFrame, threshold: float, miss: float) -> pd.DataFrame:
+    """Links between nodes of different components in a bucket, or in two of its blocks."""
+    band, first, second = (frame[c].iloc[0] for c in ("band", "first", "second"))
+    signatures = np.frombuffer(b"".join(frame["signature"]), "<u4").reshape(-1, BANDS * ROWS)
+    component, block = frame["component"].to_numpy(), frame["block"].to_numpy()
+    bands, node = np.stack(frame["bands"].to_list()), frame["node"].to_numpy()
+    sets = [np.frombuffer(x, "<u8") for x in frame["shingles"]]
+    others = np.flatnonzero(block == second)
+    found = []
+    for a in np.flatnonzero(block == first):
+        b = others[component[others] != component[a]]
+        b = b[b > a] if first == second else b
+        # A pair in several buckets is compared in the first they share.
+        same = bands[b] == bands[a]
+        b = b[bands[a][same.argmax(axis=1)] == band]
+        matches = np.zeros(len(b), int)
+        for start in range(0, BANDS * ROWS, BATCH):
+            part = slice(start, start + BATCH)
+            matches += (signatures[b, part] == signatures[a, part]).sum(axis=1)
+            stay = matches >= least_matches(threshold, start + BATCH, miss)
+            b, matches = b[stay], matches[stay]
+        if not len(b):
+            continue
+        sizes = np.array([len(sets[i]) for i in b])
+        flat = np.concatenate([sets[i] for i in b])
+        at = np.minimum(np.searchsorted(sets[a], flat), len(sets[a]) - 1)
+        common = np.add.reduceat(sets[a][at] == flat, np.cumsum(sizes) - sizes, dtype="int64")
+        linked = 100 * common >= round(100 * threshold) * (sizes + len(sets[a]) - common)
+        found += [(min(node[a], node[i]), max(node[a], node[i])) for i in b[linked]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _links_between(placed: DataFrame, nodes: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """Links that join components within the buckets of ``placed`` (``node, band, component``).
+
+    A task compares two blocks of a bucket, of about ``BLOCK_BYTES`` each, and
+    returns links only, so the pairs themselves are never rows.
+    """
+    nodes = nodes.select("node", "signature", "bands", "shingles")
+    weight = stored(nodes.select("node", (F.octet_length("shingles") + 600).alias("bytes")), "near-weights")
+    sizes = placed.join(weight, "node").groupBy("band").agg(F.sum("bytes").alias("bytes"))
+    blocks = sizes.select("band", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    cut = placed.join(stored(blocks, "near-blocks"), "band").join(nodes, "node")
+    cut = cut.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cut = cut.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    return cut.groupBy("band", "first", "second").applyInPandas(
+        lambda frame: _block_links(frame, threshold, miss), "a long, b long"
+    )
+
+
 def _sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     """``node, shingles`` for the documents that ``keys`` names."""
 
@@ -179,12 +235,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
     nodes = sketches.where("n_shingles > 0").select("node", "key_a", "key_b", "signature", "bands")
     nodes = stored(nodes.dropDuplicates(["node"]), "near-nodes")
     buckets = nodes.select("node", F.explode("bands").alias("band"))
-    ends = buckets.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(buckets.join(stored(ends, "near-bands"), "band"), "near-buckets")
+    sizes = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("low")).where("size > 1")
+    shared = stored(buckets.join(stored(sizes, "near-bands"), "band"), "near-buckets")
+    met = stored(shared.groupBy("node").agg(F.sum("size").alias("met")), "near-met")
+    centres = shared.select("node", "band").join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("top"))
+    centres = stored(centres.select("band", F.col("top.node").alias("centre")), "near-centres")
 
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
-    first = shared.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other").select(*pair)
-    likely = stored(_likely(first.distinct(), nodes, threshold, miss), "near-likely")
+    first = shared.join(centres, "band").select("node", F.explode(F.array("centre", "low")).alias("other"))
+    first = stored(first.where("node != other").select(*pair).distinct(), "near-first")
+    likely = stored(_likely(first, nodes, threshold, miss), "near-likely")
     keys = nodes.select("node", "key_a", "key_b").join(shared.select("node").distinct(), "node")
     sets = stored(_sets(docs, keys, words), "near-sets")
     links = stored(_confirmed(likely, sets, threshold), "near-links")
@@ -194,10 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = stored(placed.join(stored(mixed.where("low < high").select("band"), "near-bands"), "band"), "near-apart")
-    others = placed.toDF("band", "other", "beyond")
-    rest = placed.join(others, "band").where("component < beyond").select(*pair).distinct()
-    rest = rest.join(first.distinct(), ["a", "b"], "left_anti")
-    more = stored(_confirmed(_likely(rest, nodes, threshold, miss), sets, threshold), "near-links")
+    more = stored(_links_between(placed, nodes.join(sets, "node"), threshold, miss), "near-links")
     if not more.isEmpty():
         labels = components(links.unionByName(more))
 
