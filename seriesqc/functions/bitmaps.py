@@ -125,39 +125,6 @@ def _year_runs(year: pd.Series, w0: pd.Series, w1: pd.Series, w2: pd.Series, w3:
     return _split_runs(len(years), rows, starts, runs)
 
 
-@pandas_udf(_RUNS)
-def _span_holes(years: pd.Series, words: pd.Series) -> pd.DataFrame:
-    """Holes between the first and last set day of a multi-year series.
-
-    ``years`` holds each series' sorted years with rows and ``words`` their
-    bitmaps, six words per year in the same order.  Offsets count days from
-    January 1 of the first year.
-    """
-    offsets, lengths = [], []
-    for ys, ws in zip(years, words):
-        ys = np.asarray(ys, dtype=np.int64)
-        ws = np.asarray(ws, dtype=np.int64).reshape(len(ys), WORDS)
-        first_year = int(ys[0])
-        span_years = np.arange(first_year, int(ys[-1]) + 1)
-        year_len = np.where(_is_leap(span_years), 366, 365)
-        year_off = np.concatenate([[0], np.cumsum(year_len)[:-1]])
-        bits = _unpack(ws)
-        line = np.zeros(int(year_len.sum()), dtype=bool)
-        for k, y in enumerate(ys):
-            i = int(y) - first_year
-            line[year_off[i] : year_off[i] + year_len[i]] = bits[k, : year_len[i]]
-        set_pos = np.flatnonzero(line)
-        if len(set_pos) < 2:
-            offsets.append(np.zeros(0, dtype=np.int32))
-            lengths.append(np.zeros(0, dtype=np.int32))
-            continue
-        inner = line[set_pos[0] : set_pos[-1] + 1][None, :]
-        _, s, r = zero_runs(inner, np.array([inner.shape[1]]))
-        offsets.append((s + set_pos[0]).astype(np.int32))
-        lengths.append(r.astype(np.int32))
-    return pd.DataFrame({"offsets": offsets, "lengths": lengths})
-
-
 def year_summary(year: Column, words: list[Column]) -> Column:
     """Struct of set days, longest unset run and its first day offset (-1 without a run)."""
     return _year_summary(year, *words)
@@ -168,11 +135,6 @@ def year_runs(year: Column, words: list[Column]) -> Column:
     return _year_runs(year, *words)
 
 
-def span_holes(years: Column, words: Column) -> Column:
-    """Struct of arrays: offsets (from January 1 of the first year) and lengths of holes."""
-    return _span_holes(years, words)
-
-
 def runs_as_rows(runs: Column) -> Column:
     """Zip a runs struct into an array of (offset, length) structs for ``inline``."""
     return F.arrays_zip(runs["offsets"].alias("offset"), runs["lengths"].alias("length"))

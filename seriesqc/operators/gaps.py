@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from seriesqc import SERIES_KEY
 from seriesqc.functions import days_in_year, gap_alert, year_end, year_start
-from seriesqc.functions.bitmaps import WORDS, runs_as_rows, span_holes, year_runs, year_summary
+from seriesqc.functions.bitmaps import WORDS, runs_as_rows, year_runs, year_summary
 
 
 def _day_bitmap_aggs(condition: F.Column, prefix: str) -> list[F.Column]:
@@ -159,58 +159,65 @@ def missing_calendar_days(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> D
     return gaps.select(*keys, "year", F.explode(F.sequence("gap_start", "gap_end")).alias("day_date"))
 
 
-def _series_holes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series with rows: holes (runs of days without any row) inside its own span.
+def _year_holes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series-year with rows: ``_holes``, the runs of days without any row inside the series' own span.
 
-    Each series gathers one bitmap per year with rows (bounded by its number
-    of years) and the decoder lays them on one line from its first to its
-    last year; missing years count as empty.
+    Runs within a year come from its bitmap.  The run that ends at the year's
+    first dated row is found from the last dated row before the year, so a run
+    of any length, whole empty years included, is one entry and needs no
+    memory of its own.
     """
-    per_year = year_bitmaps(obs, keys, valid_only=False)
-    years = per_year.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("year", F.array(*_words()).alias("w")))).alias("_y")
-    )
-    year_list = F.transform("_y", lambda y: y["year"])
-    word_list = F.flatten(F.transform("_y", lambda y: y["w"]))
-    return years.select(
+    begin, finish = year_start("year"), year_end("year")
+    years = year_bitmaps(obs, keys, valid_only=False).withColumn("_days", _set_days())
+    runs = years.withColumn("_runs", runs_as_rows(year_runs(F.col("year"), _words()))).select(
         *keys,
-        year_start(F.col("_y")[0]["year"]).alias("_origin"),
-        span_holes(year_list, word_list).alias("_h"),
+        "year",
+        F.when(F.col("_days") > 0, F.transform("_runs", lambda r: F.struct(
+            F.date_add(begin, r["offset"]).alias("gap_start"), r["length"].alias("gap_days")
+        ))).alias("_runs"),
     )
-
-
-def _hole_rows(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    holes = _series_holes(obs, keys).select(*keys, "_origin", F.inline(runs_as_rows(F.col("_h"))))
-    start = F.date_add("_origin", F.col("offset"))
-    return holes.select(
-        *keys, start.alias("gap_start"), F.date_add(start, F.col("length") - 1).alias("gap_end"), F.col("length").alias("gap_days")
+    ends = lambda r: F.date_add(r["gap_start"], r["gap_days"] - 1)
+    lead = F.get(F.filter("_runs", lambda r: r["gap_start"] == begin), F.lit(0))["gap_days"]
+    trail = F.get(F.filter("_runs", lambda r: ends(r) == finish), F.lit(0))["gap_days"]
+    dated = F.col("_runs").isNotNull()
+    bounded = runs.select(
+        *keys,
+        "year",
+        F.filter("_runs", lambda r: (r["gap_start"] > begin) & (ends(r) < finish)).alias("_inner"),
+        F.when(dated, F.date_add(begin, F.coalesce(lead, F.lit(0)))).alias("_first"),
+        F.when(dated, F.date_sub(finish, F.coalesce(trail, F.lit(0)))).alias("_last"),
     )
+    before = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    joined = bounded.withColumn("_before", F.last("_last", ignorenulls=True).over(before))
+    between = F.datediff("_first", "_before") - 1
+    across = F.when(between > 0, F.array(F.struct(F.date_add("_before", 1).alias("gap_start"), between.alias("gap_days"))))
+    none = F.filter("_inner", lambda r: F.lit(False))
+    return joined.select(*keys, F.concat("_inner", F.coalesce(across, none)).alias("_holes"))
 
 
 def missing_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Dates with no row strictly between a series' first and last dated row."""
-    holes = _hole_rows(obs, keys)
-    return holes.select(*keys, F.explode(F.sequence("gap_start", "gap_end")).alias("absent_date"))
+    holes = _year_holes(obs, keys).select(*keys, F.inline("_holes"))
+    last = F.date_add("gap_start", F.col("gap_days") - 1)
+    return holes.select(*keys, F.explode(F.sequence("gap_start", last)).alias("absent_date"))
 
 
 def max_date_gap(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Longest run of absent dates inside each series' span; 0 when there is none."""
-    h = _series_holes(obs, keys)
-    return h.select(*keys, F.coalesce(F.array_max("_h.lengths"), F.lit(0)).cast("int").alias("max_gap"))
+    longest = F.max(F.array_max(F.transform("_holes", lambda r: r["gap_days"])))
+    return _year_holes(obs, keys).groupBy(*keys).agg(F.coalesce(longest, F.lit(0)).cast("int").alias("max_gap"))
 
 
 def longest_interior_gap(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Longest hole of each series with its first and last day; (0, null, null) if none."""
-    h = _series_holes(obs, keys)
-    best = F.array_min(
-        F.transform(runs_as_rows(F.col("_h")), lambda r: F.struct((-r["length"]).alias("neg"), r["offset"].alias("off")))
-    )
-    start = F.date_add("_origin", best["off"])
-    return h.select(
+    ranked = F.transform("_holes", lambda r: F.struct((-r["gap_days"]).alias("neg"), r["gap_start"].alias("start")))
+    best = _year_holes(obs, keys).groupBy(*keys).agg(F.min(F.array_min(ranked)).alias("_best"))
+    days, start = -F.col("_best.neg"), F.col("_best.start")
+    return best.select(
         *keys,
-        F.coalesce(-best["neg"], F.lit(0)).cast("int").alias("gap_days"),
+        F.coalesce(days, F.lit(0)).cast("int").alias("gap_days"),
         start.alias("gap_start"),
-        F.date_add(start, -best["neg"] - 1).alias("gap_end"),
+        F.date_add(start, days - 1).alias("gap_end"),
     )
 
 

@@ -92,6 +92,14 @@ def test_holes_span_whole_missing_years(spark):
     assert G.missing_dates(obs).count() == 733
 
 
+def test_hole_before_a_mistyped_year(spark):
+    obs = series_rows(spark, [1, 2, 3], dates=[d("2020-12-30"), d("2021-01-02"), d("9021-01-02")])
+    span = (d("9021-01-02") - d("2021-01-02")).days - 1
+    assert G.max_date_gap(obs).first().max_gap == span
+    longest = G.longest_interior_gap(obs).first()
+    assert (longest.gap_days, longest.gap_start, longest.gap_end) == (span, d("2021-01-03"), d("9021-01-01"))
+
+
 def test_calendar_gaps_sum_to_missing_days(spark):
     dates = [d("2024-01-01"), d("2024-02-29"), d("2024-12-31"), d("2024-06-01")]
     obs = series_rows(spark, [1.0, 1.0, 1.0, _], dates=dates)
