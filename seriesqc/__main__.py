@@ -2,6 +2,7 @@
 
     python -m seriesqc annual_continuity /data/qc /data/out/continuity
     python -m seriesqc monthly_missing /data/qc /data/out/monthly --format csv
+    python -m seriesqc export_wide /data/qc /data/out/wide --station Demo --element RR --from-year 2000
     python -m seriesqc --list
 
 The data folder holds the tables as ``<name>.parquet``; the output path must
@@ -43,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the tables as <name>.parquet")
     parser.add_argument("out", nargs="?", help="output path")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--station", action="append", help="only this station; may be repeated")
+    parser.add_argument("--element", action="append", help="only this element; may be repeated")
+    parser.add_argument("--from-year", type=int, help="only this year and later ones")
+    parser.add_argument("--to-year", type=int, help="only this year and earlier ones")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -53,8 +58,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir or not args.out:
         parser.error("give a known job, a data folder and an output path")
+    chosen = {
+        "stations": args.station, "parameters": args.element, "year_from": args.from_year, "year_to": args.to_year
+    }
+    options = {"selection": chosen} if any(v is not None for v in chosen.values()) else {}
+    if options and "selection" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} takes no selection")
     spark = SparkSession.builder.appName(f"seriesqc-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **options)
     if args.format == "csv":
         from seriesqc.sources.sinks import write_csv
 

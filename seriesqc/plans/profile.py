@@ -13,45 +13,45 @@ from seriesqc.functions import days_in_year, quality_grade
 from seriesqc.functions.bitmaps import WORDS, year_summary
 from seriesqc.functions.numeric import half_even_ratio, mean_of_tenths_rounded
 from seriesqc.operators.joins import null_safe_join
-from seriesqc.plans.common import observation_rows, register_table
+from seriesqc.plans.common import Selection, observation_rows, register_table
 
 
-def series_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_span(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """First and last dated row of each series and its length in days."""
-    return P.series_span(observation_rows(spark, data_dir))
+    return P.series_span(observation_rows(spark, data_dir, selection))
 
 
-def first_last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_last_observation(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """First and last date on which each series has a value."""
-    return P.first_last_observation(observation_rows(spark, data_dir))
+    return P.first_last_observation(observation_rows(spark, data_dir, selection))
 
 
-def series_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_availability(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Rows present, valued and missing per series."""
-    return P.series_availability(observation_rows(spark, data_dir))
+    return P.series_availability(observation_rows(spark, data_dir, selection))
 
 
-def value_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_statistics(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Minimum, maximum, mean and deviation of each series' values."""
-    return P.value_statistics(observation_rows(spark, data_dir))
+    return P.value_statistics(observation_rows(spark, data_dir, selection))
 
 
-def extreme_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_dates(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Dates of each series' lowest and highest value."""
-    return P.extreme_dates(observation_rows(spark, data_dir))
+    return P.extreme_dates(observation_rows(spark, data_dir, selection))
 
 
-def station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_profile(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Full profile card of every series."""
-    return P.station_profile(observation_rows(spark, data_dir))
+    return P.station_profile(observation_rows(spark, data_dir, selection))
 
 
-def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_summary(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Per station, element and coordinates: missing rate and first and last valid date."""
-    return P.station_summary(observation_rows(spark, data_dir), register_table(spark, data_dir))
+    return P.station_summary(observation_rows(spark, data_dir, selection), register_table(spark, data_dir))
 
 
-def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_quality_scorecard(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """One scorecard per series: monthly quality, longest null run and worst calendar year.
 
     The monthly table carries, besides its counts, a 31-bit mask of the days
@@ -61,7 +61,7 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     come from one scan and one chain of aggregations; the null run has its own
     per-day plan.
     """
-    obs = observation_rows(spark, data_dir)
+    obs = observation_rows(spark, data_dir, selection)
     keys = list(SERIES_KEY)
     monthly = obs.groupBy(*keys, "year", "month").agg(
         F.count(F.lit(1)).alias("n_total"),
@@ -104,6 +104,6 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_map(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """Register stations with coordinates and their overall missing percentage, for a map."""
-    return P.station_map(observation_rows(spark, data_dir), register_table(spark, data_dir))
+    return P.station_map(observation_rows(spark, data_dir, selection), register_table(spark, data_dir))

@@ -30,7 +30,7 @@ def resolve(spark, station, years="2020-2021"):
         "request_id long, station string, years string, variable string, station_type string, show_map boolean, "
         "requested_at timestamp_ntz",
     )
-    rows = Q.resolve_requests(req, names_frame(spark), max_broadcast_rows=100).collect()
+    rows = Q.resolve_requests(req, names_frame(spark)).collect()
     return sorted(r.station_name for r in rows), {(r.year_from, r.year_to) for r in rows}
 
 
@@ -54,11 +54,13 @@ def test_year_selectors(spark):
     assert resolve(spark, "Demo", "2021-2019")[1] == {(2021, 2019)}
 
 
-def test_range_fallback_without_broadcast(spark):
-    ranges = spark.createDataFrame([(1, "Demo", "Kelo")], "request_id long, lo string, hi string")
-    small = Q._names_in_ranges(ranges, names_frame(spark), names_fit=True)
-    large = Q._names_in_ranges(ranges, names_frame(spark), names_fit=False)
-    assert sorted(r.name for r in small.collect()) == sorted(r.name for r in large.collect())
+def test_ranges_list_the_names_between_their_ends(spark):
+    names = [r.name for r in names_frame(spark).collect()]
+    ends = [("Demo", "Kelo"), ("Demo", "Demo"), ("", "~~~"), ("A", "B"), ("Kelp", "Kemp"), ("Demo", "Kelo")]
+    rows = [(i, lo, hi) for i, (lo, hi) in enumerate(ends)]
+    ranges = spark.createDataFrame(rows, "request_id long, lo string, hi string")
+    found = sorted((r.request_id, r.name) for r in Q._names_in_ranges(ranges, names_frame(spark)).collect())
+    assert found == sorted((i, n) for i, lo, hi in rows for n in names if lo <= n <= hi)
 
 
 def test_series_combinations_keep_pairs_with_data(spark):
@@ -154,15 +156,14 @@ def test_station_range_binary_and_french_order(spark):
     assert french == ["Demo", "Fela N'Tirma", "Kelo"]
 
 
-def test_range_resolution_same_on_both_paths(spark):
-    req = spark.createDataFrame(
-        [(1, "Kelo-Demo", "2020", "RR", None, False, None), (2, "Demo", "2020", "RR", None, False, None)],
-        "request_id long, station string, years string, variable string, station_type string, show_map boolean, "
-        "requested_at timestamp_ntz",
-    )
-    wide = Q.resolve_requests(req, names_frame(spark))
-    bucketed = Q.resolve_requests(req, names_frame(spark), max_broadcast_rows=2, max_range_scan_rows=2)
-    assert sorted(wide.collect()) == sorted(bucketed.collect())
+def test_jobs_take_a_selection(spark, tmp_path):
+    rows = [("1S", n, e, y, 1, 1, v) for n in ("A", "B") for e in ("RR", "TX") for y in (2019, 2020) for v in (1.0, None)]
+    export_rows(spark, rows).write.parquet(str(tmp_path / "obs_export.parquet"))
+    selection = {"stations": ["A"], "parameters": ["RR"], "year_from": 2020}
+    found = completeness.monthly_missing(spark, str(tmp_path), selection)
+    assert [(r.station_name, r.parameter, r.year, r.n_total) for r in found.collect()] == [("A", "RR", 2020, 2)]
+    pushed = found._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1].split("\n")[0]
+    assert all(part in pushed for part in ("name", "el_abbreviation", "year"))
 
 
 def test_dashboard_tables_equal_their_jobs(spark, tmp_path):
