@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesqc.functions import build_date, station_type_from_id
+from seriesqc.sources.sinks import grouped_by
 
 PARTITION_COLUMNS = ["parameter", "year"]
 
@@ -35,12 +36,11 @@ LAKE_SCHEMA = T.StructType(
 )
 
 
-def write_lake(export: DataFrame, path: str, files_per_partition: int = 1, mode: str = "errorifexists") -> str:
+def write_lake(export: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write export rows as the partitioned observation table.
 
-    ``files_per_partition`` spreads one element-year over that many files by a
-    hash of the station code and day, so an element-year that holds a large
-    share of the rows is written by several tasks instead of one.
+    An element-year that holds a large share of the rows is written by several
+    tasks (see :func:`seriesqc.sources.sinks.grouped_by`).
     """
     rows = export.select(
         "gh_id",
@@ -52,8 +52,10 @@ def write_lake(export: DataFrame, path: str, files_per_partition: int = 1, mode:
         F.nanvl("value", F.lit(None).cast("double")).alias("value"),
         "loaded_at",
     )
-    spread = F.pmod(F.xxhash64("gh_id", "month", "day"), F.lit(files_per_partition))
-    laid_out = rows.repartition(*PARTITION_COLUMNS, spread).sortWithinPartitions("station_name", "month", "day")
+    # The partition columns lead the order, so that the writer keeps it.
+    laid_out = grouped_by(rows, *PARTITION_COLUMNS).sortWithinPartitions(
+        *PARTITION_COLUMNS, "station_name", "month", "day"
+    )
     laid_out.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
     return path
 

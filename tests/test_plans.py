@@ -85,7 +85,7 @@ def test_lake_prunes_partitions_and_keeps_rows(spark, tmp_path):
 
     folder = data_dir("sf0.001")
     export = read_export(spark, table_path(folder, "obs_export"))
-    path = write_lake(export, str(tmp_path / "lake"), files_per_partition=2)
+    path = write_lake(export, str(tmp_path / "lake"))
     lake = read_lake(spark, path)
     direct = observation_rows(spark, folder)
     a, b = monthly_missing(lake), monthly_missing(direct)
@@ -95,6 +95,21 @@ def test_lake_prunes_partitions_and_keeps_rows(spark, tmp_path):
     assert "parameter" in filters and "year" in filters
 
 
+def test_large_groups_are_written_by_several_tasks(spark, tmp_path):
+    from seriesqc.sources.sinks import grouped_by, write_parquet
+
+    rows = spark.range(400_000, numPartitions=8).selectExpr("if(id % 50 = 0, id % 7, 9) AS part", "uuid() AS text")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        path = write_parquet(grouped_by(rows, "part"), str(tmp_path / "groups"), partition_by=["part"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    files = {i: len(list((tmp_path / "groups" / f"part={i}").glob("*.parquet"))) for i in (0, 3, 9)}
+    assert files[0] == files[3] == 1 and files[9] > 3
+    assert spark.read.parquet(path).count() == 400_000
+
+
 def test_command_line_lists_runnable_jobs():
     from seriesqc.__main__ import jobs
 
