@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesqc.llm.common import in_chunks, read_table
-from seriesqc.llm.tokens import WordIds, splits_words, tokenizer_definition, tokenizer_path
+from seriesqc.llm.tokens import WordIds, WordSplitter, splits_words, tokenizer_definition, tokenizer_path
 from seriesqc.session import run_folder
 
 #: Ids after which a block ends with the document at hand.
@@ -57,19 +56,14 @@ def id_bits(definition: str) -> int:
 def _encode(definition: str):
     """A function from texts to their ids, one per worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    if splits_words(json.loads(definition)):
+        return WordIds(WordSplitter(definition).encode_pieces).encode
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def pieces(texts: list[str]) -> dict[str, list[int]]:
-        found = tokenizer.encode_batch(texts, add_special_tokens=False)
-        return {text: encoding.ids for text, encoding in zip(texts, found, strict=True)}
-
-    if splits_words(json.loads(definition)):
-        return WordIds(pieces).encode
-
     def whole(texts: list[bytes | None]) -> list[np.ndarray]:
         found = tokenizer.encode_batch([(t or b"").decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [np.array(encoding.ids, "<i4") for encoding in found]
@@ -87,13 +81,13 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, bl
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _encode(definition), np.array([end_id], "<i4")
-        names, ids, size, block, part = [], [], 0, 0, None
+        names, ids, size, before, part = [], [], 0, 0, None
 
         def packed() -> pa.RecordBatch:
             starts = np.cumsum([0, *map(len, ids)])
             row = {
                 "part": part,
-                "block": block,
+                "before": before,
                 "doc_ids": names,
                 "starts": starts.tolist(),
                 "bits": bits,
@@ -105,7 +99,7 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, bl
             layout = pa.schema(
                 [
                     ("part", pa.int32()),
-                    ("block", pa.int32()),
+                    ("before", pa.int64()),
                     ("doc_ids", pa.list_(batch.schema.field("doc_id").type)),
                     ("starts", pa.list_(pa.int32())),
                     ("bits", pa.int32()),
@@ -119,7 +113,7 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, bl
                 size += len(ids[-1])
                 if size >= block_ids:
                     yield packed()
-                    names, ids, size, block = [], [], 0, block + 1
+                    names, ids, size, before = [], [], 0, before + size
         if ids:
             yield packed()
 
@@ -127,41 +121,44 @@ def write_token_ids(docs: DataFrame, path: str, definition: str, end_id: int, bl
     ordered = texts.repartitionByRange(F.col("doc_id"), F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
     ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(
-        pack, f"part int, block int, doc_ids array<{kind}>, starts array<int>, bits int, data binary"
+        pack, f"part int, before long, doc_ids array<{kind}>, starts array<int>, bits int, data binary"
     ).write.parquet(path)
 
 
-def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token file in their order: ``doc_id``, ``start`` (ids of all documents before) and ``ids``."""
+def read_token_ids(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """Documents of a token file: ``doc_id``, ``start`` (ids of all documents before) and ``ids``.
+
+    ``ids`` is an array, or with ``as_bytes`` the ids as little-endian unsigned
+    32-bit integers in a row.  Blocks are unpacked where they are read.
+    """
     blocks = spark.read.parquet(path)
-    sizes = blocks.select("part", "block", F.element_at("starts", -1).cast("long").alias("size"))
-    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
-    parts = parts.select("part", F.sum("size").over(earlier_parts).alias("before_part"))
-    before = F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
-    starts = sizes.select("part", "block", before.alias("before"))
-    starts = starts.join(F.broadcast(parts), "part").select(
-        "part", "block", (F.col("before") + F.coalesce("before_part", F.lit(0))).alias("before")
-    )
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = blocks.groupBy("part").agg(F.sum(F.element_at("starts", -1).cast("long")).alias("size"))
+    parts = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before_part"))
+    placed = blocks.join(F.broadcast(parts), "part").withColumn("before", F.col("before") + F.col("before_part"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in range(batch.num_rows):
                 at = {name: batch[name][block] for name in batch.schema.names}
                 starts = np.array(at["starts"].as_py(), "<i4")
-                ids = unpack_bits(at["data"].as_py(), at["bits"].as_py(), 0, int(starts[-1])).astype("<i4")
+                ids = unpack_bits(at["data"].as_py(), at["bits"].as_py(), 0, int(starts[-1]))
+                if as_bytes:
+                    buffers = [None, pa.py_buffer(starts * 4), pa.py_buffer(ids)]
+                    lists = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(ids.view("<i4")))
                 yield pa.RecordBatch.from_arrays(
                     [
                         at["doc_ids"].values,
                         pa.array(starts[:-1].astype("int64") + at["before"].as_py()),
-                        pa.ListArray.from_arrays(pa.array(starts), pa.array(ids)),
+                        lists,
                     ],
                     ["doc_id", "start", "ids"],
                 )
 
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    return blocks.join(starts, ["part", "block"]).mapInArrow(unpack, f"doc_id {kind}, start long, ids array<int>")
+    return placed.drop("part", "before_part").mapInArrow(unpack, f"doc_id {kind}, start long, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,10 +167,5 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     definition = tokenizer_definition(tokenizer_path())
     write_token_ids(read_table(spark, data_dir, "documents"), path, definition, end_id=1)
 
-    @F.pandas_udf("long")
-    def crc32(ids):
-        return ids.map(lambda x: zlib.crc32(np.ascontiguousarray(x, "<u4").tobytes()))
-
-    return read_token_ids(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32")
-    )
+    length = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read_token_ids(spark, path, as_bytes=True).select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"))

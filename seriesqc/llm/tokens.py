@@ -18,6 +18,7 @@ import json
 import math
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 
@@ -32,9 +33,11 @@ from seriesqc.llm.common import in_chunks, read_table
 KEPT_WORDS = 400_000
 #: Token pairs a task remembers to go together or not.
 KEPT_PAIRS = 400_000
-#: A word pattern, and what it comes to for lower-case printable ASCII without blanks.
+#: A word pattern and the steps before it, and what they come to for plain texts: printable ASCII and accented Latin letters.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+NORMAL_STEPS = ("NFC", "Replace", "Lowercase")
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -47,27 +50,76 @@ def tokenizer_definition(path: str) -> str:
         return file.read()
 
 
-class TrieEncoder:
-    """Encodes words by a tokenizer file with byte-level symbols and word-end marks."""
+def splits_words(config: dict) -> bool:
+    """Whether the tokenizer drops white space, so that blanks only separate words."""
+    steps = (config.get("pre_tokenizer") or {}).get("pretokenizers") or []
+    return bool(steps) and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
+
+
+def id_bytes(ids: Sequence[int]) -> bytes:
+    """Ids as 32-bit integers in a row, which take less memory than a list."""
+    return array("i", ids).tobytes()
+
+
+class WordSplitter:
+    """Encodes texts without blanks by the words that a tokenizer file cuts them into.
+
+    Subclasses say how words are encoded; this class uses the tokenizer's own model.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        config = json.loads(definition)
-        model = config["model"]
-        if model["type"] != "BPE" or not model.get("end_of_word_suffix") or not splits_words(config):
-            raise ValueError("a BPE tokenizer with word-end marks that drops white space is needed")
+        self.config = json.loads(definition)
+        if not splits_words(self.config):
+            raise ValueError("a tokenizer that drops white space is needed")
         tokenizer = Tokenizer.from_str(definition)
         self._normalize = tokenizer.normalizer.normalize_str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._tokenize = tokenizer.model.tokenize
+        self.added = {t["content"]: t["id"] for t in self.config["added_tokens"]}
+        self._added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")" if self.added else r"(?!)()")
+        steps = tuple(step["type"] for step in self.config["normalizer"].get("normalizers", []))
+        pattern = self.config["pre_tokenizer"]["pretokenizers"][0]["pattern"]
+        self._plain = steps == NORMAL_STEPS and pattern == {"Regex": WORDS}
+        #: Byte symbols of the accented letters.
+        self._symbols = {i: self._split(chr(i))[0][0] for i in range(0xDF, 0x100) if i != 0xF7} if self._plain else {}
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of distinct words, given in the tokenizer's byte symbols; see :func:`id_bytes`."""
+        return {word: id_bytes([token.id for token in self._tokenize(word)]) for word in words}
+
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Ids of texts without blanks; a piece may hold several words and added tokens."""
+        parts: dict[str, list] = {}
+        for piece in pieces:
+            if self._plain and PLAIN.fullmatch(piece) and not self._added.search(piece):
+                lower = piece.lower()
+                words = PLAIN_WORDS.findall(lower)
+                parts[piece] = words if lower.isascii() else [word.translate(self._symbols) for word in words]
+                continue
+            parts[piece] = found = []
+            for text in self._added.split(piece):
+                if text in self.added:
+                    found.append(self.added[text])
+                elif text:
+                    found += [word for word, _ in self._split(self._normalize(text))]
+        words: dict = {i: id_bytes([i]) for i in self.added.values()}
+        words |= self.encode_words({p for found in parts.values() for p in found if isinstance(p, str)})
+        return {piece: b"".join(map(words.__getitem__, found)) for piece, found in parts.items()}
+
+
+class TrieEncoder(WordSplitter):
+    """Encodes words by a tokenizer file with byte-level symbols and word-end marks."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        model = self.config["model"]
+        if model["type"] != "BPE" or not model.get("end_of_word_suffix"):
+            raise ValueError("a BPE tokenizer with word-end marks is needed")
         self.end = model["end_of_word_suffix"]
         self.ids = model["vocab"]
-        self.tokens = {i: t for t, i in self.ids.items()}
-        added = {t["content"]: t["id"] for t in config["added_tokens"]}
-        self.tokens |= {i: t for t, i in added.items()}
-        self.added = added
-        self._added = re.compile("(" + "|".join(map(re.escape, added)) + ")" if added else r"(?!)()")
-        self._plain = config["pre_tokenizer"]["pretokenizers"][0]["pattern"] == {"Regex": WORDS}
+        self.tokens = {i: t for t, i in (self.ids | self.added).items()}
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self._parts = {left + right: (left, right) for left, right in reversed(pairs)}
@@ -102,28 +154,32 @@ class TrieEncoder:
 
     def _apart(self, left: str, right: str) -> bool:
         """:meth:`_go_together`, remembered."""
-        if (known := self._together.get((left, right))) is None:
-            if len(self._together) >= KEPT_PAIRS:
-                self._together.clear()
-            known = self._together[left, right] = self._go_together(left, right)
+        if len(self._together) >= KEPT_PAIRS:
+            self._together.clear()
+        known = self._together[left, right] = self._go_together(left, right)
         return known
 
-    def _last_token(self, text: str, lasts: list[str]) -> str:
-        """The last token of the encoding of ``text``, from those of its prefixes."""
-        for start in range(max(0, len(text) - self._longest), len(text)):
-            token = text[start:]
-            if token in self.ids and (self._apart(lasts[start], token) if start else self._is_alone(token)):
-                return token
+    def _last_token(self, text: str, size: int, lasts: list[str]) -> str:
+        """The last token of the encoding of ``text``, of ``size`` symbols, from those of its prefixes."""
+        ids, together = self.ids, self._together
+        for start in range(max(0, len(text) - self._longest), size):
+            if (token := text[start:]) in ids:
+                if not start:
+                    fits = self._is_alone(token)
+                elif (fits := together.get((lasts[start], token))) is None:
+                    fits = self._apart(lasts[start], token)
+                if fits:
+                    return token
         raise ValueError(f"no encoding ends {text!r}")
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of distinct words, given in the tokenizer's byte symbols.
 
         The sorted words are the trie, listed depth first: going from one word
         to the next means going up to the end of their common prefix, whose
         states stay, and down again.
         """
-        found: dict[str, list[int]] = {}
+        found: dict[str, bytes] = {}
         lasts = [""]  # lasts[d]: last token of the first d symbols of the current path
         previous = ""
         for word in sorted(words):
@@ -132,59 +188,26 @@ class TrieEncoder:
                 depth += 1
             del lasts[depth + 1 :]
             for end in range(depth + 1, len(word)):
-                lasts.append(self._last_token(word[:end], lasts))
-            token = self._last_final_token(word, lasts)
+                lasts.append(self._last_token(word[:end], end, lasts))
+            token = self._last_token(word + self.end, len(word), lasts)
             ids, at = [self.ids[token]], len(word) - len(token) + len(self.end)
             while at:
                 token = lasts[at]
                 ids.append(self.ids[token])
                 at -= len(token)
-            found[word] = ids[::-1]
+            found[word] = id_bytes(ids[::-1])
             previous = word
         return found
 
-    def _last_final_token(self, word: str, lasts: list[str]) -> str:
-        """The last token of a whole word, whose last symbol carries the end mark."""
-        marked = word + self.end
-        for start in range(max(0, len(marked) - self._longest), len(word)):
-            token = marked[start:]
-            if token in self.ids and (self._apart(lasts[start], token) if start else self._is_alone(token)):
-                return token
-        raise ValueError(f"no encoding ends {word!r}")
-
-    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[int]]:
-        """Ids of texts without blanks; a piece may hold several words and added tokens."""
-        parts: dict[str, list] = {}
-        for piece in pieces:
-            if self._plain and piece.isascii() and piece.isprintable() and not self._added.search(piece):
-                parts[piece] = PLAIN_WORDS.findall(piece.lower())
-                continue
-            parts[piece] = found = []
-            for text in self._added.split(piece):
-                if text in self.added:
-                    found.append(self.added[text])
-                elif text:
-                    found += [word for word, _ in self._split(self._normalize(text))]
-        words = self.encode_words({p for found in parts.values() for p in found if isinstance(p, str)})
-        return {
-            piece: [i for p in found for i in ([p] if isinstance(p, int) else words[p])] for piece, found in parts.items()
-        }
-
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens joined by blanks, as the tokenizer has no decoder of its own."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def splits_words(config: dict) -> bool:
-    """Whether the tokenizer drops white space, so that blanks only separate words."""
-    steps = (config.get("pre_tokenizer") or {}).get("pretokenizers") or []
-    return bool(steps) and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
-
-
 class WordIds:
     """Ids of whole texts, from ids kept for the words a task has met."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Mapping[str, Sequence[int]]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], Mapping[str, bytes]]):
         self._encode_pieces = encode_pieces
         self._kept: dict[bytes, bytes] = {}
 
@@ -197,7 +220,7 @@ class WordIds:
                 missing = set().union(*split)
             pieces = {word: word.decode("utf-8", "replace") for word in missing}
             ids = self._encode_pieces(list(set(pieces.values())))
-            self._kept |= {word: np.array(ids[piece], "<i4").tobytes() for word, piece in pieces.items()}
+            self._kept |= {word: ids[piece] for word, piece in pieces.items()}
         return [np.frombuffer(b"".join(map(self._kept.__getitem__, words)), "<i4") for words in split]
 
 

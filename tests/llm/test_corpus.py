@@ -30,7 +30,7 @@ def rows():
         words[len(words) // 2] = "edited"
         texts.append(" ".join(words))
     texts += [" ".join([word(), *passage[i:], word()]) for i in (0, 5, 18, 30)]
-    texts += [" ".join(passage * 3), "word " * 9000, "", " \t\n", None, "x", "X", "ab c", "<|endoftext|>'s 12"]
+    texts += [" ".join(passage * 3), "word " * 9000, "", " \t\n", None, "x", "X", "ab c", "<|endoftext|>'s 12", "ÉTÉ, Straße×2 naïve÷ ÿÞ don't IT'S µm ½ ΑΣ İ e\u0301"]
     rows = [(i * 3 % 211, t, rnd.choice(["en", None]), rnd.choice("abcd"), 1, "k", "c") for i, t in enumerate(texts)]
     return rows + [(500, None, None, None, None, None, None)]
 
@@ -103,6 +103,8 @@ def test_encoding_matches_the_library_and_files_come_back(spark, docs, rows, tmp
     expected = {i: (x, library.decode(x, skip_special_tokens=False)) for i, x in ids.items()}
     assert {r.doc_id: (r.ids, r.decoded) for r in tokens.encode_documents(docs, definition).collect()} == expected
     packing.write_token_ids(docs, str(tmp_path / "ids"), definition, end_id=1, block_ids=500)
+    raw = packing.read_token_ids(spark, str(tmp_path / "ids"), as_bytes=True).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in raw} == {i: [*x, 1] for i, x in ids.items()}
     start = 0
     for row in packing.read_token_ids(spark, str(tmp_path / "ids")).orderBy("doc_id").collect():
         assert (row.start, row.ids) == (start, [*ids[row.doc_id], 1])
