@@ -16,6 +16,7 @@ from seriesqc.functions import (
     severity_level,
     station_type_from_id,
 )
+from seriesqc.functions.dates import format_date_dmy
 
 
 def values(spark, data, ddl, expr):
@@ -74,3 +75,8 @@ def test_raw_export_csv_reader(spark, tmp_path):
                     "2001S,Kaya ,RR,2010,2,1,1.5,x\n2001S,Kaya ,RR,2010,2,2,,x\n")
     rows = read_export_csv(spark, str(path)).collect()
     assert [(r.gh_id, r.name, r.year, r.value) for r in rows] == [("2001S", "Kaya ", 2010, 1.5), ("2001S", "Kaya ", 2010, None)]
+
+
+def test_dates_are_shown_day_first(spark):
+    days = spark.sql("select explode(array(date'2020-12-31', date'1951-01-02', null)) as day")
+    assert [r[0] for r in days.select(format_date_dmy("day")).collect()] == ["31/12/2020", "02/01/1951", None]

@@ -11,7 +11,7 @@ from seriesqc import SERIES_KEY
 from seriesqc.operators import requests as Q
 from seriesqc.operators import selection as S
 from seriesqc.operators.joins import null_safe_join
-from seriesqc.plans import completeness, exports, profile, selection
+from seriesqc.plans import completeness, exports, profile, report, selection
 from tests.builders import export_rows
 from seriesqc.operators.observations import observations
 from tests.conftest import data_dir
@@ -188,3 +188,34 @@ def test_dashboard_tables_equal_their_jobs(spark, tmp_path):
         written = spark.read.parquet(os.path.join(out, name))
         expected = job(spark, folder)
         assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0, name
+
+
+def test_filters_by_series_year_and_station_list(spark):
+    rows = [
+        ("1S", "Demo", "RR", 2020, 1, 1, 1.0),
+        ("1S", "Demo", "TX", 2020, 1, 1, 2.0),
+        ("2S", "Kelo", "RR", 2020, 1, 1, 3.0),
+        ("2S", "Kelo", "RR", 2021, 1, 1, 4.0),
+        ("3S", None, "RR", 2020, 1, 1, 5.0),
+    ]
+    obs = observations(export_rows(spark, rows))
+
+    def values(df):
+        return sorted(r.value for r in df.collect())
+
+    assert values(S.filter_series(obs, "Demo", "RR")) == [1.0]
+    assert values(S.filter_parameter_year(obs, "RR", 2020)) == [1.0, 3.0, 5.0]
+    wanted = spark.createDataFrame([("Kelo",), ("Kelo",), ("Nowhere",), (None,)], "station_name string")
+    assert values(S.station_semi_join(obs, wanted)) == [3.0, 4.0]
+
+
+def test_reports_write_the_same_tables_as_the_single_jobs(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    returned = report.run_reports(spark, folder, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "continuity"))
+    assert returned.count() == written.count() > 0
+    for name, job in (("station_summary", report.report_station_summary), ("missing_matrix", report.report_missing_matrix)):
+        expected = job(spark, folder)
+        found = spark.read.parquet(str(tmp_path / name)).select(*[F.col(c).cast(t) for c, t in expected.dtypes])
+        assert found.count() == expected.count() > 0
+        assert found.exceptAll(expected).isEmpty()
