@@ -139,13 +139,15 @@ def test_shares_stay_exact_for_very_large_counts(spark):
 
 
 def test_conversations_come_back_and_masks_cover_what_the_assistant_says(spark):
+    from pyspark.sql import functions as F
+
     # Chat turns made up for the test: any odd text may be a role or be said by anyone.
     turns = [(1, i, "assistant" if i % 2 else ODD[-i % len(ODD)], text, "x") for i, text in enumerate(ODD * 2)]
     turns += [(2, None, None, None, "x"), (2, 0, "assistant", "same", "x"), (2, 0, "assistant", "same", "x"), (None, 0, "user", "hi", "x")]
     frame = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string, loss string").repartition(3)
     definition = tokenizer_definition(tokenizer_path("byte_bpe_50k.json"))
     formatted = chat.format_conversations(frame, definition)
-    read = chat.learned_texts(formatted, definition).withColumn("turns", chat.read_turns(formatted["text"]))
+    read = chat.learned_texts(formatted, definition).withColumn("turns", chat.read_turns(F.col("text")))
     said = defaultdict(list)
     for conversation, turn, role, text, _ in turns:
         said[conversation].append((turn is None, turn or 0, role or "", text or ""))
