@@ -18,9 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from seriesqc.plans import completeness, exports, gaps, ingest, profile, report, selection
+from seriesqc.plans import (
+    completeness, dashboard, exports, gaps, ingest, profile, report, selection, stations, uploads
+)
 
-JOB_MODULES = [gaps, completeness, profile, selection, ingest, report, exports]
+JOB_MODULES = [gaps, completeness, profile, selection, ingest, report, exports, dashboard, stations, uploads]
 
 
 def jobs() -> dict:

@@ -122,15 +122,15 @@ def kpi_complete_months(monthly: DataFrame) -> DataFrame:
 
 
 def annual_trend(monthly: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Unrounded mean monthly percentage per series and year, with a series label."""
+    """Unrounded mean monthly percentage per series and year, labelled by the last two keys."""
     agg = monthly.groupBy(*keys, "year").agg(
         F.sum(tenths_of("pct_miss")).alias("s"), F.count("pct_miss").alias("n")
     )
-    return agg.select(*keys, "year", mean_of_tenths("s", "n").alias("mean_pct"), series_label(*keys).alias("label"))
+    return agg.select(*keys, "year", mean_of_tenths("s", "n").alias("mean_pct"), series_label(*keys[-2:]).alias("label"))
 
 
 def monthly_profile(monthly: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Unrounded mean percentage per series and calendar month across years."""
+    """Unrounded mean percentage per series and calendar month across years, labelled by the last two keys."""
     agg = monthly.groupBy(*keys, "month").agg(
         F.sum(tenths_of("pct_miss")).alias("s"), F.count("pct_miss").alias("n")
     )
@@ -139,7 +139,7 @@ def monthly_profile(monthly: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Dat
         "month",
         mean_of_tenths("s", "n").alias("mean_pct"),
         month_label_fr("month").alias("month_label"),
-        series_label(*keys).alias("label"),
+        series_label(*keys[-2:]).alias("label"),
     )
 
 

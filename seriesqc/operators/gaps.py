@@ -27,7 +27,7 @@ from seriesqc.functions import days_in_year, gap_alert, year_end, year_start
 from seriesqc.functions.bitmaps import WORDS, runs_as_rows, year_runs, year_summary
 
 
-def _day_bitmap_aggs(condition: F.Column, prefix: str) -> list[F.Column]:
+def day_bitmap_aggs(condition: F.Column, prefix: str) -> list[F.Column]:
     """Aggregates OR-ing bit ``day-of-year`` of each dated row meeting ``condition`` into six longs."""
     doy = F.datediff(F.col("obs_date"), year_start("year"))
     hit = condition & F.col("obs_date").isNotNull()
@@ -45,7 +45,7 @@ def year_bitmaps(obs: DataFrame, keys: Sequence[str] = SERIES_KEY, valid_only: b
     present; only qualifying rows set a day's bit.
     """
     cond = F.col("value").isNotNull() if valid_only else F.lit(True)
-    return obs.groupBy(*keys, "year").agg(*_day_bitmap_aggs(cond, "w"))
+    return obs.groupBy(*keys, "year").agg(*day_bitmap_aggs(cond, "w"))
 
 
 def month_day_mask() -> F.Column:
@@ -82,7 +82,7 @@ def _words() -> list[F.Column]:
     return [F.col(f"w{i}") for i in range(WORDS)]
 
 
-def _set_days() -> F.Column:
+def set_days() -> F.Column:
     total = F.bit_count(F.col("w0"))
     for i in range(1, WORDS):
         total = total + F.bit_count(F.col(f"w{i}"))
@@ -92,7 +92,7 @@ def _set_days() -> F.Column:
 def calendar_completeness(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Per series-year: share of the 365 or 366 calendar days without a valid value."""
     n = days_in_year("year")
-    return year_bitmaps(obs, keys).select(*keys, "year", ((n - _set_days()) / n).cast("double").alias("missing_rate"))
+    return year_bitmaps(obs, keys).select(*keys, "year", ((n - set_days()) / n).cast("double").alias("missing_rate"))
 
 
 def annual_continuity(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -168,7 +168,7 @@ def _year_holes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     memory of its own.
     """
     begin, finish = year_start("year"), year_end("year")
-    years = year_bitmaps(obs, keys, valid_only=False).withColumn("_days", _set_days())
+    years = year_bitmaps(obs, keys, valid_only=False).withColumn("_days", set_days())
     runs = years.withColumn("_runs", runs_as_rows(year_runs(F.col("year"), _words()))).select(
         *keys,
         "year",

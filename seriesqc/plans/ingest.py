@@ -105,7 +105,8 @@ def upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     On success the result becomes the active observation table (the
     ``observations`` view); a rejected upload leaves the previous one in place.
     """
-    return activate_upload(spark, read_upload_table(spark, table_path(data_dir, "obs_upload")), ACTIVE_VIEW)
+    upload = read_upload_table(spark, table_path(data_dir, "obs_upload"))
+    return activate_upload(spark, upload, run_folder(spark, "upload_ingest") + "/observations", ACTIVE_VIEW)
 
 
 def upload_monthly_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesqc.sources.versions import VersionedTable
+
 # Columns an upload must carry, as the upload names them, and their canonical names.
 REQUIRED_COLUMNS = {
     "Station_type": "station_type",
@@ -118,12 +120,22 @@ def upload_observations(ingested: DataFrame) -> DataFrame:
     return ingested.withColumn("obs_date", build_date("year", "month", "day"))
 
 
-def activate_upload(spark: SparkSession, df: DataFrame, view_name: str = "observations") -> DataFrame:
-    """Ingest an upload and make it the active observation table.
+def activate_upload(spark: SparkSession, df: DataFrame, path: str, view_name: str = "observations") -> DataFrame:
+    """Ingest an upload, store it at the new ``path`` and make it this session's active observation table.
 
-    The temporary view is replaced only when the upload passes its checks; on
-    error the previous view stays as it was.
+    The temporary view is replaced only when all rows have been read and
+    written; on any error the previous view stays as it was.
     """
     ingested = ingest_upload(df)
-    ingested.createOrReplaceTempView(view_name)
-    return ingested
+    ingested.write.parquet(path)
+    stored = spark.read.schema(ingested.schema).parquet(path)
+    stored.createOrReplaceTempView(view_name)
+    return stored
+
+
+def publish_upload(table: VersionedTable, df: DataFrame) -> int:
+    """Ingest an upload and make it the active version of a table that all sessions share.
+
+    If a column is missing or a row can't be read, the active version stays.
+    """
+    return table.publish(ingest_upload(df))
