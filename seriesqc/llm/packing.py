@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -19,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesqc.llm.byte_level import byte_symbols
 from seriesqc.llm.common import in_chunks, read_table
-from seriesqc.llm.tokens import WordIds, WordSplitter, splits_words, tokenizer_definition, tokenizer_path
+from seriesqc.llm.tokens import PLAIN, WordIds, WordSplitter, splits_words, tokenizer_definition, tokenizer_path
 from seriesqc.session import run_folder
 
 #: Ids after which a block ends with the document at hand.
 BLOCK_IDS = 1 << 18
+#: Words of plain texts in lower case, one text a line.
+WORDS_OF_LINES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\na-z0-9ß-öø-ÿ]+")
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -52,12 +56,53 @@ def id_bits(definition: str) -> int:
     return max([*config["model"]["vocab"].values(), *(t["id"] for t in config["added_tokens"])]).bit_length()
 
 
+class JoinedWords(WordSplitter):
+    """Encodes many plain pieces in one call, as lines of words with a blank after each.
+
+    A blank stands for the end of a word, which no word holds itself.
+    """
+
+    def __init__(self, definition: str):
+        from tiktoken import Encoding
+
+        super().__init__(definition)
+        model = self.config["model"]
+        symbols, end = byte_symbols(), model.get("end_of_word_suffix") or ""
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        self._joined = self._plain and bool(end) and merged == sorted(merged)
+        if not self._joined:
+            return
+        ranks = {}
+        for token, i in model["vocab"].items():
+            if token not in self.added:
+                text = token.removesuffix(end)
+                ranks[bytes(map(symbols.__getitem__, text)) + b" " * (text != token)] = i
+        self._sizes = np.zeros(max(ranks.values()) + 1, "int64")
+        self._sizes[list(ranks.values())] = list(map(len, ranks))
+        self._encode_marked = Encoding("words", pat_str=r"[^ \n]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        plain, others = [], []
+        for piece in pieces:
+            easy = self._joined and PLAIN.fullmatch(piece) and not self._added.search(piece)
+            (plain if easy else others).append(piece)
+        found = super().encode_pieces(others)
+        if plain:
+            marked = WORDS_OF_LINES.sub(r"\g<0> ", "\n".join(plain).lower() + "\n")
+            ids = np.array(self._encode_marked(marked), "<i4")
+            lines = np.flatnonzero(np.frombuffer(marked.encode(), np.uint8) == ord("\n"))
+            ends = np.searchsorted(np.cumsum(self._sizes[ids]), lines - np.arange(len(lines))) + 1
+            data, ends = ids.tobytes(), (ends * 4).tolist()
+            found |= {piece: data[start:end] for piece, start, end in zip(plain, [0, *ends], ends)}
+        return found
+
+
 @cache
 def _encode(definition: str):
     """A function from texts to their ids, one per worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if splits_words(json.loads(definition)):
-        return WordIds(WordSplitter(definition).encode_pieces).encode
+        return WordIds(JoinedWords(definition).encode_pieces).encode
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
