@@ -30,7 +30,7 @@ LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 WHOLE = 1_000_000_000
 #: Entries of a shard's matrix.
-SHARD_CELLS = 1 << 21
+SHARD_CELLS = 1 << 17
 
 
 def _counted(batch: pa.RecordBatch) -> pa.Table:
