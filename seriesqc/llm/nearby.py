@@ -87,7 +87,7 @@ def least_matches(threshold: float, compared: int, miss: float) -> int:
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: its keys, set size, node (the set's hash), signature and band hashes."""
+    """Per document: its keys, set size, the set's digest of 128 bits, signature and band hashes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
@@ -96,7 +96,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 shingles = shingle_set(text, words)
                 found = signature(shingles)
                 sizes.append(len(shingles))
-                nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest())
+                nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 signatures.append(found.tobytes())
                 bands.append([hashlib.blake2b(b"%d " % i + x.tobytes(), digest_size=8).digest() for i, x in enumerate(found.reshape(BANDS, ROWS))])
             ends = np.arange(0, BANDS * len(bands) + 1, BANDS, dtype="int32")
@@ -104,16 +104,16 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             columns = [batch[c] for c in ("doc_id", "key_a", "key_b")]
             columns += [
                 pa.array(sizes, "int64"),
-                pa.array(np.frombuffer(b"".join(nodes), "<i8")),
+                pa.array(nodes, pa.binary()),
                 pa.array(signatures, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
             ]
-            names = ["doc_id", "key_a", "key_b", "n_shingles", "node", "signature", "bands"]
+            names = ["doc_id", "key_a", "key_b", "n_shingles", "digest", "signature", "bands"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     texts = docs.select("doc_id", *row_keys(F.col("doc_id"), F.col("text")), F.col("text").cast("binary").alias("text"))
     kind = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, key_a long, key_b long"
-    kind += ", n_shingles long, node long, signature binary, bands array<long>"
+    kind += ", n_shingles long, digest binary, signature binary, bands array<long>"
     return texts.mapInArrow(scan, kind)
 
 
@@ -232,8 +232,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
     without words are linked with nothing.  Null ids come last in the order.
     """
     sketches = stored(_sketches(docs, words), "near-sketches")
-    nodes = sketches.where("n_shingles > 0").select("node", "key_a", "key_b", "signature", "bands")
-    nodes = stored(nodes.dropDuplicates(["node"]), "near-nodes")
+    nodes = sketches.where("n_shingles > 0").select("digest", "key_a", "key_b", "signature", "bands")
+    nodes = nodes.dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id())
+    nodes = stored(nodes, "near-nodes")
     buckets = nodes.select("node", F.explode("bands").alias("band"))
     sizes = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("low")).where("size > 1")
     shared = stored(buckets.join(stored(sizes, "near-bands"), "band"), "near-buckets")
@@ -259,8 +260,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, mis
         labels = components(links.unionByName(more))
 
     alone = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-    grouped = sketches.select("doc_id", "key_a", "key_b", "n_shingles", "node").join(labels, "node", "left")
-    grouped = stored(grouped.withColumn("component", alone).drop("node"), "near-groups")
+    known = stored(nodes.select("digest", "node").join(labels, "node", "left"), "near-labels")
+    grouped = sketches.select("doc_id", "key_a", "key_b", "n_shingles", "digest").join(known, "digest", "left")
+    grouped = stored(grouped.withColumn("component", alone).drop("node", "digest"), "near-groups")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key_a", "key_b")).alias("best")
     firsts = grouped.where("component is not null").groupBy("component").agg(best)
     chosen = grouped.join(stored(firsts, "near-firsts"), "component", "left")

@@ -22,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesqc.llm.common import in_chunks, read_table, stored
+from seriesqc.llm.common import in_chunks, read_table, row_keys, stored
 from seriesqc.llm.hashing import mixed_bits, range_hash, running_sums, word_hashes
 
 #: Words of a passage that may occur once only.
 WINDOW = 50
 
+#: Rows are known by 128 bits of their id and text.
+KEY = "struct<key_a: bigint, key_b: bigint>"
+
 _WORD_BASE, _STRETCH_BASE = 0xD6E8FEB86659FD95, 0xA0761D6478BD642D
 
 
@@ -77,7 +80,7 @@ def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
                 ["doc", "key", "half", "stretch", "first", "more"],
             )
 
-    kind = "doc long, key long, half long, stretch long, first int, more byte"
+    kind = f"doc long, key {KEY}, half long, stretch long, first int, more byte"
     return texts.select("doc", "key", "text").mapInArrow(scan, kind)
 
 
@@ -86,28 +89,20 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
-            columns: list[list] = [[], [], [], [], []]
-            for doc, key, text, spans in zip(*(batch[c].to_pylist() for c in ("doc", "key", "text", "spans")), strict=True):
-                words = word_hashes(text)
-                counts = np.array([s["more"] + 1 for s in spans])
+            halves, hashes, firsts, counts = [], [], [], []
+            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+                sizes = np.array([s["more"] + 1 for s in spans])
                 starts = np.concatenate([np.arange(s["first"], s["first"] + s["more"] + 1) for s in spans])
-                halves = np.repeat(np.array([s["half"] for s in spans], "int64"), counts)
-                for column, values in zip(
-                    columns,
-                    (
-                        np.full(len(starts), doc),
-                        np.full(len(starts), key),
-                        halves,
-                        window_hashes(words, starts, window).view("int64"),
-                        starts.astype("int32"),
-                    ),
-                    strict=True,
-                ):
-                    column.append(values)
+                halves.append(np.repeat(np.array([s["half"] for s in spans], "int64"), sizes))
+                hashes.append(window_hashes(word_hashes(text), starts, window).view("int64"))
+                firsts.append(starts.astype("int32"))
+                counts.append(len(starts))
+            of = pa.array(np.repeat(np.arange(len(counts)), counts))
+            found = [pa.array(np.concatenate(c)) for c in (halves, hashes, firsts)]
             names = ["doc", "key", "half", "hash", "first"]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names)
+            yield pa.RecordBatch.from_arrays([batch["doc"].take(of), batch["key"].take(of), *found], names)
 
-    return texts.mapInArrow(scan, "doc long, key long, half long, hash long, first int")
+    return texts.mapInArrow(scan, f"doc long, key {KEY}, half long, hash long, first int")
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -150,7 +145,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str =
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-        F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"),
+        F.struct(*row_keys(F.col(id_col), F.col(text_col))).alias("key"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
     spans = stored(repeated_spans(texts, window), "passage-spans")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesqc.llm.common import read_table, running_totals, stored
@@ -20,25 +20,30 @@ from seriesqc.llm.common import read_table, running_totals, stored
 DIMENSIONS = ("length", "language", "origin")
 
 
-def text_order(value: Column) -> Column:
-    """A number that grows with the first six bytes of a text; null counts as empty."""
-    head = F.substring(F.coalesce(value, F.lit("")).cast("binary"), 1, 6)
-    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+def with_rank(docs: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the place of a text column's value among its distinct values; null counts as empty.
+
+    The distinct values are numbered as a table of their own, however many there are.
+    """
+    values = docs.select(F.col(column).alias("_value")).distinct()
+    ranked = running_totals(values, [F.col("_value")], {name: F.lit(1)}, "shard-values")
+    ranked = stored(ranked.withColumn(name, F.col(name).cast("double")), "shard-ranks")
+    return docs.join(ranked, F.col(column) == F.col("_value")).drop("_value", column)
 
 
 def document_metadata(docs: DataFrame) -> DataFrame:
     """``doc_id, size`` (UTF-8 bytes and 8 more for the length), ``text_crc32``, ``text_key`` and the dimensions."""
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size = (F.octet_length(data) + 8).cast("long")
-    return docs.select(
+    plain = docs.select(
         "doc_id",
         size.alias("size"),
         F.crc32(data).alias("text_crc32"),
         F.xxhash64(data).alias("text_key"),
         F.log2(size).alias("length"),
-        text_order(F.col("lang")).alias("language"),
-        text_order(F.col("source")).alias("origin"),
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in ("lang", "source")],
     )
+    return with_rank(with_rank(plain, "_lang", "language"), "_source", "origin")
 
 
 def kd_shards(rows: DataFrame, shards: int, dimensions: Sequence[str] = DIMENSIONS, ties: Sequence[str] = ("text_key", "doc_id")) -> DataFrame:

@@ -28,10 +28,11 @@ from seriesqc.llm.graph import components
 TREES = 10
 #: Points up to which a node is a leaf, and points of a block within a large leaf.
 LEAF, BLOCK = 400, 2000
-#: Distance from the cut within which a point goes to both sides.
-SPILL = 0.015
+#: Distance from the cut within which a point goes to both sides.  Places of unit vectors
+#: along a direction shrink with the root of their length, which is made up for.
+SPILL = 0.12
 #: Distance between the outer deciles below which a node is one dense group.
-NARROW = 0.12
+NARROW = 0.96
 
 
 def usable(label: Column, vector: Column) -> Column:
@@ -62,7 +63,7 @@ def _projected(points: DataFrame, nodes: DataFrame, level: int) -> DataFrame:
         out = np.zeros(len(vector))
         for size in set(map(len, vector)):
             rows = np.flatnonzero([len(v) == size for v in vector])
-            out[rows] = np.einsum("ij,ij->i", _unit(vector.iloc[rows]), _directions(level, size)[tree.iloc[rows]])
+            out[rows] = np.einsum("ij,ij->i", _unit(vector.iloc[rows]), _directions(level, size)[tree.iloc[rows]]) * size**0.5
         return pd.Series(out)
 
     joined = nodes.join(points.select("point", "vector"), "point")
@@ -157,10 +158,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
     rows = rows.withColumn("linkable", usable(F.col("label"), F.col("vector")))
-    point = F.when(F.col("linkable"), F.xxhash64("label", F.size("vector"), "vector")).alias("point")
-    rows = rows.select("vec_id", point, F.xxhash64("label", F.size("vector")).alias("root"), "vector")
-    points = rows.where("point is not null").groupBy("point", "root", "vector").agg(F.count(F.lit(1)).alias("count"))
-    points = stored(points, "vector-points")
+    keys = [F.when(F.col("linkable"), F.xxhash64(F.lit(seed), "label", "vector")).alias(name) for seed, name in ((1, "key_a"), (2, "key_b"))]
+    rows = rows.select("vec_id", *keys, F.xxhash64("label", F.size("vector")).alias("root"), "vector")
+    points = rows.where("key_a is not null").groupBy("key_a", "key_b", "root", "vector").agg(F.count(F.lit(1)).alias("count"))
+    known = stored(points.withColumn("point", F.monotonically_increasing_id()), "vector-points")
+    points = known.drop("key_a", "key_b")
+    rows = rows.select("vec_id", "key_a", "key_b").join(known.select("key_a", "key_b", "point"), ["key_a", "key_b"], "left")
     seen = stored(linked_points(points, threshold), "vector-links")
     links = seen.groupBy("point").agg(F.sum("links").alias("links"))
     labels = components(seen.select(F.col("point").alias("a"), F.col("root").alias("b")))

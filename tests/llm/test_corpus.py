@@ -181,3 +181,28 @@ def test_empty_tables(spark, docs):
         mixing.mix_documents(empty), sharding.kd_shards(sharding.document_metadata(empty), 4),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("size", [64, 1536])
+def test_trees_split_vectors_of_any_width_and_keep_close_ones_together(spark, size):
+    rng = np.random.default_rng(size)
+    data = rng.standard_normal((900, size))
+    data = np.concatenate([data, data[:300] + rng.standard_normal((300, size)) * 0.2])
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    points = frame.selectExpr("vec_id AS point", "0L AS root", "embedding AS vector", "1L AS count")
+    leaves = vectors.forest_leaves(points).groupBy("leaf").count()
+    assert leaves.agg({"count": "max"}).first()[0] <= vectors.LEAF
+    found = {r.vec_id: r.component_id for r in vectors.near_vectors(frame).collect()}
+    expected = {i: i - 900 if i >= 900 else i for i in range(len(data))}
+    assert sum(found[i] == expected[i] for i in range(900, 1200)) >= 297
+    assert all(found[i] in (i, expected[i]) for i in found)
+
+
+def test_sources_that_begin_alike_are_told_apart(spark):
+    names = ["https://example.org/a", "https://example.org/b", None, "", "https://example.org/c"]
+    rows = [(i, "x" * 50, None, names[i % 5]) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    placed = sharding.document_metadata(docs)
+    assert {r.doc_id: r.origin for r in placed.collect()} == {i: float([1, 2, 0, 0, 3][i % 5]) for i in range(50)}
+    shards = {r.doc_id: r.shard for r in sharding.kd_shards(placed, 5, ties=("doc_id",)).collect()}
+    assert len({shards[i] for i in range(0, 50, 5)}) == 1 and shards[0] != shards[1] != shards[4]
