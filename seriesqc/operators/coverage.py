@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from seriesqc.functions.bitmaps import WORDS
@@ -26,7 +27,10 @@ def _reported_days(years: np.ndarray, words: np.ndarray) -> np.ndarray:
     return starts[row] + offset
 
 
-@pandas_udf("period_start int, n_reported int, n_outside int, longest_silence int, silence_start int")
+_COVERAGE = ["period_start", "n_reported", "n_outside", "longest_silence", "silence_start"]
+
+
+@pandas_udf(T.StructType([T.StructField(name, T.IntegerType()) for name in _COVERAGE]))
 def _period_coverage(years: pd.Series, words: pd.Series, opened: pd.Series, end: pd.Series) -> pd.DataFrame:
     """Reported days inside and outside each period, and its longest run of others; dates are days since 1970."""
     rows = []
@@ -42,7 +46,7 @@ def _period_coverage(years: pd.Series, words: pd.Series, opened: pd.Series, end:
         silent = np.diff(edges) - 1
         at = silent.argmax()
         rows.append((first, len(inside), len(days) - len(inside), silent[at], edges[at] + 1 if silent[at] else None))
-    return pd.DataFrame(rows, columns=["period_start", "n_reported", "n_outside", "longest_silence", "silence_start"]).astype("Int32")
+    return pd.DataFrame(rows, columns=_COVERAGE).astype("Int32")
 
 
 def register_coverage(register: DataFrame, obs: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from seriesqc.functions import days_in_year, year_start
 from seriesqc.functions.bitmaps import WORDS
-from seriesqc.operators.gaps import set_days, year_bitmaps
+from seriesqc.operators.gaps import calendar_gaps, set_days, year_bitmaps
 
 # Shipped to Python workers by value, like the bitmap decoders.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -117,7 +118,7 @@ def packed_years(daily: DataFrame) -> DataFrame:
 _SUMS = ["n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"]
 
 
-@pandas_udf(", ".join(f"{name} double" for name in _SUMS))
+@pandas_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in _SUMS]))
 def _common_sums(days: pd.Series, values: pd.Series, other_days: pd.Series, other_values: pd.Series) -> pd.DataFrame:
     """Sums over the days on which both series have a value in one year."""
     rows = np.full((len(days), len(_SUMS)), np.nan)
@@ -158,13 +159,8 @@ def pair_agreement(pairs: DataFrame, packed: DataFrame) -> DataFrame:
     )
 
 
-def gap_donors(obs: DataFrame, daily: DataFrame, register: DataFrame, donors: int = 5) -> DataFrame:
-    """The nearest stations that have values on each series' missing days, and how well both agree.
-
-    ``daily`` has one value per day (see :mod:`seriesqc.operators.current`).
-    Missing days are those without a value in the years in which the series has
-    rows.  Stations without coordinates neither have nor are donors.
-    """
+def donor_lines(obs: DataFrame, daily: DataFrame, register: DataFrame, donors: int = 5) -> DataFrame:
+    """:func:`gap_donors` with the ``slope`` and ``intercept`` of the line that predicts the series from the donor."""
     bitmaps = year_bitmaps(obs, CODE_SERIES).checkpoint(eager=True)
     nearest = nearest_donors(bitmaps, register, donors).checkpoint(eager=True)
     agreement = pair_agreement(nearest, packed_years(daily))
@@ -178,4 +174,48 @@ def gap_donors(obs: DataFrame, daily: DataFrame, register: DataFrame, donors: in
         "n_covered",
         F.coalesce("n_common", F.lit(0)).alias("n_common"),
         F.round("correlation", 4).alias("correlation"),
+        "slope",
+        "intercept",
     )
+
+
+def gap_donors(obs: DataFrame, daily: DataFrame, register: DataFrame, donors: int = 5) -> DataFrame:
+    """The nearest stations that have values on each series' missing days, and how well both agree.
+
+    ``daily`` has one value per day (see :mod:`seriesqc.operators.current`).
+    Missing days are those without a value in the years in which the series has
+    rows.  Stations without coordinates neither have nor are donors.
+    """
+    return donor_lines(obs, daily, register, donors).drop("slope", "intercept")
+
+
+def reconstructed_days(obs: DataFrame, daily: DataFrame, donors: DataFrame, least_common: int = 30) -> DataFrame:
+    """An estimate for every missing day of every series, from the donor that agrees best with it.
+
+    ``donors`` is the result of :func:`gap_donors` with the fitted lines (see
+    :func:`donor_lines`).  Donors with fewer than ``least_common`` common days
+    or without a correlation aren't used.  Of those with a value on the day, the
+    one with the highest correlation counts, the nearer one of equals.  Estimates
+    stay between the series' smallest and largest value.  Days that no donor
+    covers have nulls, as have all days of wind directions (``DD``).
+    """
+    gaps = calendar_gaps(obs, CODE_SERIES)
+    missing = gaps.select(*CODE_SERIES, F.explode(F.sequence("gap_start", "gap_end")).alias("obs_date"))
+    usable = donors.where((F.col("n_common") >= least_common) & F.col("correlation").isNotNull() & (F.upper("parameter") != "DD"))
+    limits = daily.groupBy(*CODE_SERIES).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    usable = usable.join(limits, CODE_SERIES)
+    values = daily.select(F.col("gh_id").alias("donor_id"), "parameter", "obs_date", F.col("value").alias("donor_value"))
+    offers = missing.join(usable, CODE_SERIES).join(values, ["donor_id", "parameter", "obs_date"])
+    line = F.col("intercept") + F.col("slope") * F.col("donor_value")
+    estimate = F.greatest(F.least(line, F.col("high")), F.col("low")).alias("estimate")
+    offer = F.struct("correlation", (-F.col("position")).alias("place"), estimate, "donor_id")
+    best = offers.groupBy(*CODE_SERIES, "obs_date").agg(F.max(offer).alias("best"))
+    found = missing.join(best, [*CODE_SERIES, "obs_date"], "left")
+    return found.select(*CODE_SERIES, "obs_date", "best.estimate", "best.donor_id", "best.correlation")
+
+
+def completed_series(daily: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Measured values as they are, and the estimates of missing days marked ``estimated``."""
+    columns = [*CODE_SERIES, "obs_date", "value", "estimated"]
+    more = estimates.where("estimate is not null").withColumnRenamed("estimate", "value").withColumn("estimated", F.lit(True))
+    return daily.withColumn("estimated", F.lit(False)).select(*columns).unionByName(more.select(*columns))

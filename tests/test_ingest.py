@@ -27,12 +27,12 @@ def test_missing_columns_are_all_named(spark):
     assert err.value.missing == ["Day", "Value"]
 
 
-def test_failed_upload_keeps_active_table(spark):
+def test_failed_upload_keeps_active_table(spark, tmp_path):
     good = spark.createDataFrame([("S", "A", "2020", "1", "2", "RR", "1.5", None)], UPLOAD_COLUMNS)
-    activate_upload(spark, good, "active_obs")
+    activate_upload(spark, good, str(tmp_path / "good"), "active_obs")
     bad = good.drop("Value")
     with pytest.raises(MissingColumnsError):
-        activate_upload(spark, bad, "active_obs")
+        activate_upload(spark, bad, str(tmp_path / "bad"), "active_obs")
     assert spark.table("active_obs").collect()[0].value == 1.5
 
 

@@ -190,16 +190,16 @@ def test_request_resolution_matches_brute_force(spark, seed):
     from seriesqc.operators import requests as Q
 
     rnd = random.Random(seed)
-    # Station names made up for the test, some hyphenated, with accents and case variants.
-    names = {"Balo-Morinda", "Demo", "Démirou", "Fela N'Tirma", "Kelo", "kelo", "Orva-Centre", "Zé"}
-    pool = sorted(names) + ["Nowhere", " Kelo"]
+    # Names with hyphens, accents and an apostrophe, and two that differ in case.
+    names = {"A-B", "D", "Dé", "E'F", "K", "k", "T-U", "Zé"}
+    pool = sorted(names) + ["Nowhere", " K"]
     reqs = []
     for rid in range(40):
         kind = rnd.choice(["list", "semi", "single", "range", "range_rev", "hyphen_name"])
         a, b = rnd.sample(pool, 2)
         station = {
             "list": f"{a},{b}", "semi": f"{a};{b}", "single": a, "range": f"{min(a, b)}-{max(a, b)}",
-            "range_rev": f"{max(a, b)}-{min(a, b)}", "hyphen_name": rnd.choice(["Balo-Morinda", "Orva-Centre"]),
+            "range_rev": f"{max(a, b)}-{min(a, b)}", "hyphen_name": rnd.choice(["A-B", "T-U"]),
         }[kind]
         years = rnd.choice(["2020", "2019-2021", "2021-2019", "1990"])
         reqs.append((rid, station, years, "RR", None, False, None))

@@ -16,8 +16,8 @@ from tests.builders import export_rows
 from seriesqc.operators.observations import observations
 from tests.conftest import data_dir
 
-# Station names made up for the test (hyphens, accents and apostrophes on purpose).
-NAMES = ["Balo-Morinda", "Demo", "Démirou", "Fela N'Tirma", "Kelo", "Orvanda"]
+# One name with a hyphen, one with an accent, one with an apostrophe, and plain ones between them.
+NAMES = ["A-B", "D", "Dé", "E'F", "K", "T"]
 
 
 def names_frame(spark):
@@ -35,28 +35,28 @@ def resolve(spark, station, years="2020-2021"):
 
 
 def test_hyphenated_name_is_one_station(spark):
-    assert resolve(spark, "Balo-Morinda")[0] == ["Balo-Morinda"]
+    assert resolve(spark, "A-B")[0] == ["A-B"]
 
 
 def test_reversed_range_in_binary_order(spark):
-    assert resolve(spark, "Kelo-Demo")[0] == ["Demo", "Démirou", "Fela N'Tirma", "Kelo"]
-    assert resolve(spark, "Demo-Kelo")[0] == ["Demo", "Démirou", "Fela N'Tirma", "Kelo"]
+    assert resolve(spark, "K-D")[0] == ["D", "Dé", "E'F", "K"]
+    assert resolve(spark, "D-K")[0] == ["D", "Dé", "E'F", "K"]
 
 
 def test_lists_are_not_trimmed(spark):
-    assert resolve(spark, "Demo, Kelo")[0] == [" Kelo", "Demo"]
-    assert resolve(spark, "Demo;Kelo")[0] == ["Demo", "Kelo"]
+    assert resolve(spark, "D, K")[0] == [" K", "D"]
+    assert resolve(spark, "D;K")[0] == ["D", "K"]
     assert resolve(spark, "Nowhere")[0] == ["Nowhere"]
 
 
 def test_year_selectors(spark):
-    assert resolve(spark, "Demo", "2020")[1] == {(2020, 2020)}
-    assert resolve(spark, "Demo", "2021-2019")[1] == {(2021, 2019)}
+    assert resolve(spark, "D", "2020")[1] == {(2020, 2020)}
+    assert resolve(spark, "D", "2021-2019")[1] == {(2021, 2019)}
 
 
 def test_ranges_list_the_names_between_their_ends(spark):
     names = [r.name for r in names_frame(spark).collect()]
-    ends = [("Demo", "Kelo"), ("Demo", "Demo"), ("", "~~~"), ("A", "B"), ("Kelp", "Kemp"), ("Demo", "Kelo")]
+    ends = [("D", "K"), ("D", "D"), ("", "~~~"), ("A", "B"), ("Kelp", "Kemp"), ("D", "K")]
     rows = [(i, lo, hi) for i, (lo, hi) in enumerate(ends)]
     ranges = spark.createDataFrame(rows, "request_id long, lo string, hi string")
     found = sorted((r.request_id, r.name) for r in Q._names_in_ranges(ranges, names_frame(spark)).collect())
@@ -148,12 +148,12 @@ def test_request_without_stations_counts_zero(spark):
 
 
 def test_station_range_binary_and_french_order(spark):
-    rows = [("1S", n, "RR", 2020, 1, 1, 1.0) for n in NAMES]
+    rows = [("1S", n, "RR", 2020, 1, 1, 1.0) for n in [*NAMES, "Été"]]
     obs = observations(export_rows(spark, rows))
-    binary = sorted(r.station_name for r in S.filter_station_range(obs, "Kelo", "Demo").collect())
-    french = sorted(r.station_name for r in S.filter_station_range(obs, "Kelo", "Demo", collation="fr").collect())
-    assert binary == ["Demo", "Démirou", "Fela N'Tirma", "Kelo"]
-    assert french == ["Demo", "Fela N'Tirma", "Kelo"]
+    binary = sorted(r.station_name for r in S.filter_station_range(obs, "K", "D").collect())
+    french = sorted(r.station_name for r in S.filter_station_range(obs, "K", "D", collation="fr").collect())
+    assert binary == ["D", "Dé", "E'F", "K"]
+    assert french == ["D", "Dé", "E'F", "K", "Été"]
 
 
 def test_jobs_take_a_selection(spark, tmp_path):
@@ -192,10 +192,10 @@ def test_dashboard_tables_equal_their_jobs(spark, tmp_path):
 
 def test_filters_by_series_year_and_station_list(spark):
     rows = [
-        ("1S", "Demo", "RR", 2020, 1, 1, 1.0),
-        ("1S", "Demo", "TX", 2020, 1, 1, 2.0),
-        ("2S", "Kelo", "RR", 2020, 1, 1, 3.0),
-        ("2S", "Kelo", "RR", 2021, 1, 1, 4.0),
+        ("1S", "D", "RR", 2020, 1, 1, 1.0),
+        ("1S", "D", "TX", 2020, 1, 1, 2.0),
+        ("2S", "K", "RR", 2020, 1, 1, 3.0),
+        ("2S", "K", "RR", 2021, 1, 1, 4.0),
         ("3S", None, "RR", 2020, 1, 1, 5.0),
     ]
     obs = observations(export_rows(spark, rows))
@@ -203,9 +203,9 @@ def test_filters_by_series_year_and_station_list(spark):
     def values(df):
         return sorted(r.value for r in df.collect())
 
-    assert values(S.filter_series(obs, "Demo", "RR")) == [1.0]
+    assert values(S.filter_series(obs, "D", "RR")) == [1.0]
     assert values(S.filter_parameter_year(obs, "RR", 2020)) == [1.0, 3.0, 5.0]
-    wanted = spark.createDataFrame([("Kelo",), ("Kelo",), ("Nowhere",), (None,)], "station_name string")
+    wanted = spark.createDataFrame([("K",), ("K",), ("Nowhere",), (None,)], "station_name string")
     assert values(S.station_semi_join(obs, wanted)) == [3.0, 4.0]
 
 
