@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesqc.operators import coverage, current, names, neighbours
+from seriesqc.operators import coverage, current, names, neighbours, plausibility, seasons
 from seriesqc.plans.common import observation_rows, register_table
 from seriesqc.plans.report import resolved_requests
 from seriesqc.session import run_folder
-from seriesqc.sources import read_upload_table, table_path
+from seriesqc.sources import read_parameter_codes, read_upload_table, table_path
 from seriesqc.sources.sinks import write_parquet
 from seriesqc.sources.upload import ingest_upload
 
@@ -36,6 +36,23 @@ def daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_observations(spark, data_dir).where("value is not null")
 
 
+def plausibility_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doubtful daily values and why; writes them apart from the accepted ones."""
+    codes = read_parameter_codes(spark, table_path(data_dir, "parameter_codes"))
+    judged = plausibility.judged_values(daily_values(spark, data_dir), codes)
+    status = F.when(F.size("kinds") > 0, "flagged").otherwise("accepted")
+    out = write_parquet(
+        judged.withColumn("status", status), run_folder(spark, "plausibility_flags") + "/daily", partition_by=["status"]
+    )
+    written = spark.read.schema(judged.schema.add("status", "string")).parquet(out)
+    return plausibility.plausibility_flags(written.where("status = 'flagged'"))
+
+
+def rainy_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onset and end of each station's rainy season per year, with the range that missing days leave open."""
+    return seasons.rainy_seasons(daily_values(spark, data_dir))
+
+
 def gap_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series with missing days: the nearest stations with values on them, and how well both agree."""
     obs, register = observation_rows(spark, data_dir), register_table(spark, data_dir)
