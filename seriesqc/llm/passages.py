@@ -1,12 +1,12 @@
 """Repeated passages, found by windows that double in length while they repeat.
 
-The first windows have half the length sought.  Only windows that repeat in
-another document are extended to the full length, and of those only the ones
-that still repeat are removed.  Of the half windows within each full window the
-one with the smallest hash is enough: equal full windows choose the same one.
-That leaves two half windows in 27 to compare instead of all.
+The lengths are 13, 25 and 50 words for passages of 50.  A window is compared at
+the next length only if it repeats in another document, and only what repeats at
+the last length is removed.  Each full window stands on one short window, the one
+with the smallest hash inside it, and on the longer windows around that one.
+Equal full windows choose the same ones, so two short windows in 39 are enough.
 
-The full windows that chose a half window lie side by side.  Where the whole
+The full windows that stand on the same windows lie side by side.  Where the whole
 stretch they cover repeats in an earlier document, they all do; single windows
 are compared only where stretches differ, at the ends of passages.
 
@@ -15,6 +15,7 @@ Windows are compared by two independent 64-bit hashes of their words.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,30 +29,49 @@ from seriesqc.llm.hashing import mixed_bits, range_hash, running_sums, word_hash
 #: Words of a passage that may occur once only.
 WINDOW = 50
 
+#: The first windows are the longest ones of at most this many words that double up to the window.
+FIRST_WINDOW = 16
+
 #: Rows are known by 128 bits of their id and text.
 KEY = "struct<key_a: bigint, key_b: bigint>"
 
 _WORD_BASE, _STRETCH_BASE = 0xD6E8FEB86659FD95, 0xA0761D6478BD642D
 
 
+def shorter_lengths(window: int) -> list[int]:
+    """The lengths compared before the full one, in ascending order; each is about half of the next."""
+    lengths = [(window + 1) // 2]
+    while lengths[0] > FIRST_WINDOW:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The half windows chosen by the full windows of a document.
+    """The shorter windows on which the full windows of a document stand.
 
-    Returns their hash, the hash of the stretch that the windows choosing them
-    cover, and the first and last of these windows.
+    Returns the first and last of the full windows that stand on the same ones,
+    the hash of the stretch that these cover, and a hash for each shorter length.
     """
-    half = (window + 1) // 2
+    lengths = shorter_lengths(window)
     if len(words) < window:
-        return (np.zeros(0, "uint64"),) * 2 + (np.zeros(0, "int64"),) * 2
-    starts = np.arange(len(words) - half + 1)
-    halves = range_hash(running_sums(words, _WORD_BASE), starts, starts + half)
-    inside = np.lib.stride_tricks.sliding_window_view(halves, window - half + 1)
-    chosen = inside.argmin(axis=1) + np.arange(len(inside))
-    first = np.flatnonzero(np.diff(chosen, prepend=-1))
-    last = np.append(first[1:], len(chosen)) - 1
-    at = chosen[first]
+        return (np.zeros(0, "int64"),) * 2 + (np.zeros(0, "uint64"),) * (1 + len(lengths))
+    sums = running_sums(words, _WORD_BASE)
+    starts = np.arange(len(words) - lengths[0] + 1)
+    inside = np.lib.stride_tricks.sliding_window_view(
+        range_hash(sums, starts, starts + lengths[0]), window - lengths[0] + 1
+    )
+    full = np.arange(len(inside))
+    begin = [inside.argmin(axis=1) + full]
+    for length, double in itertools.pairwise(lengths):
+        # A window grows to the right, or to the left where the full window ends.
+        begin.append(np.where(begin[-1] + double <= full + window, begin[-1], begin[-1] + length - double))
+    changes = np.any([np.diff(b, prepend=-1) != 0 for b in begin], axis=0)
+    first = np.flatnonzero(changes)
+    last = np.append(first[1:], len(full)) - 1
     stretch = range_hash(running_sums(words, _STRETCH_BASE), first, last + window)
-    return halves[at], mixed_bits(stretch + ((at - first) * 64 + last - first).astype("uint64")), first, last
+    place = (begin[-1][first] - first) * window + last - first
+    hashes = [range_hash(sums, b[first], b[first] + n) for b, n in zip(begin, lengths, strict=True)]
+    return first, last, mixed_bits(stretch + place.astype("uint64")), *hashes
 
 
 def window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -63,27 +83,30 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
+    """Per stretch of full windows: where it lies, its hash, and the hashes ``of_13``, ``of_25``... below it."""
+    shorter = [f"of_{length}" for length in shorter_lengths(window)]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             found = [anchors(word_hashes(text or b""), window) for text in batch["text"].to_pylist()]
-            half, stretch, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
+            first, last, *hashes = (np.concatenate(x) for x in zip(*found, strict=True))
             of = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+            places = [pa.array(first.astype("int32")), pa.array((last - first).astype("int32"))]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc"].take(of),
-                    batch["key"].take(of),
-                    _long(half),
-                    _long(stretch),
-                    pa.array(first.astype("int32")),
-                    pa.array((last - first).astype("int8")),
-                ],
-                ["doc", "key", "half", "stretch", "first", "more"],
+                [batch["doc"].take(of), batch["key"].take(of), *places, *[_long(h) for h in hashes]],
+                ["doc", "key", "first", "more", "stretch", *shorter],
             )
 
-    kind = f"doc long, key {KEY}, half long, stretch long, first int, more byte"
+    kind = f"doc long, key {KEY}, first int, more int, stretch long, {', '.join(f'{c} long' for c in shorter)}"
     return texts.select("doc", "key", "text").mapInArrow(scan, kind)
 
 
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in the column occurs in several documents."""
+    values = rows.groupBy(column).agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    return rows.join(stored(values.select(column), "passage-lengths"), column)
+
+
 def _single_windows(texts: DataFrame, window: int) -> DataFrame:
     """Hashes of the full windows listed in ``spans`` for each text."""
 
@@ -111,9 +134,11 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     ``texts`` has ``doc`` (a number that orders documents), ``key`` (one per
     different row) and ``text`` in bytes.  ``spans`` lists ``start`` and ``end``.
     """
-    found = stored(_anchor_rows(texts, window), "passage-anchors")
-    halves = found.groupBy("half").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    repeated = stored(found.join(stored(halves.select("half"), "passage-halves"), "half"), "passage-repeats")
+    repeated = stored(_anchor_rows(texts, window), "passage-anchors")
+    *shorter, half = [f"of_{length}" for length in shorter_lengths(window)]
+    for column in shorter:
+        repeated = stored(_repeated(repeated, column).drop(column), "passage-repeats")
+    repeated = stored(_repeated(repeated, half).withColumnRenamed(half, "half"), "passage-repeats")
     earliest = repeated.groupBy("half", "stretch").agg(F.min("doc").alias("earliest"))
     stretches = stored(repeated.join(stored(earliest, "passage-earliest"), ["half", "stretch"]), "passage-stretches")
     spans = stretches.where("doc > earliest").select(
@@ -122,8 +147,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     # The earliest document stands for all with the same stretch; its windows are compared with the other stretches'.
     stretches = stretches.where("doc = earliest")
-    mixed = stretches.groupBy("half").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    open_spans = stretches.join(stored(mixed.select("half"), "passage-halves"), "half")
+    open_spans = _repeated(stretches, "half")
     by_text = open_spans.groupBy("key").agg(F.collect_list(F.struct("half", "first", "more")).alias("spans"))
     windows = stored(_single_windows(texts.join(by_text, "key"), window), "passage-windows")
     earliest = windows.groupBy("half", "hash").agg(F.min("doc").alias("earliest"))

@@ -82,16 +82,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert sum(r.kept for r in found) == len(set(group.values()))
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("window", [50, 1, 7, 33, 150])
+def test_repeated_passages_match_brute_force(docs, rows, window):
     first, expected = {}, {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
         w = words(text)
         gone = set()
-        for p in range(len(w) - 49):
-            if first.setdefault(tuple(w[p : p + 50]), i) < i:
-                gone.update(range(p, p + 50))
+        for p in range(len(w) - window + 1):
+            if first.setdefault(tuple(w[p : p + window]), i) < i:
+                gone.update(range(p, p + window))
         expected[i] = (len(w), " ".join(x for p, x in enumerate(w) if p not in gone))
-    assert {r.doc_id: (r.n_words, r.kept) for r in passages.drop_repeated_passages(docs).collect()} == expected
+    assert {r.doc_id: (r.n_words, r.kept) for r in passages.drop_repeated_passages(docs, window).collect()} == expected
 
 
 def test_encoding_matches_the_library_and_files_come_back(spark, docs, rows, tmp_path):
