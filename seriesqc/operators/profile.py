@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesqc import SERIES_KEY
 from seriesqc.functions import half_even_ratio, pct_from_counts, quality_grade, severity_level
-from seriesqc.operators.gaps import runs_and_extremes
+from seriesqc.operators.gaps import longest_null_run
 from seriesqc.operators.joins import bounded_broadcast, null_safe_join
 
 
@@ -116,10 +116,14 @@ def value_statistics(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFr
 def extreme_dates(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Earliest date of the smallest and of the largest value (dated rows only).
 
-    Values are first reduced to a minimum and maximum per series-day with
-    fixed-width hash aggregates; ties between days go to the earliest day.
+    Each series' rows are first reduced to its different values and their
+    earliest dates, so days that repeat a value take no memory of their own.
     """
-    return runs_and_extremes(obs, keys).select(*keys, "date_min", "date_max")
+    value = F.when(F.col("obs_date").isNotNull(), F.col("value"))
+    firsts = obs.withColumn("_value", value).groupBy(*keys, "_value").agg(F.min("obs_date").alias("_date"))
+    return firsts.groupBy(*keys).agg(
+        F.min_by("_date", "_value").alias("date_min"), F.max_by("_date", "_value").alias("date_max")
+    )
 
 
 def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -129,8 +133,7 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
     dates and the value aggregates of :func:`value_statistics`); a second,
     small aggregation per series combines the years into sums, minima,
     maxima, the yearly breakdown array and the value statistics.  The longest
-    null run and the dates of the extreme values come from one per-day plan in
-    date order and are joined on the series key.
+    null run and the dates of the extreme values are joined on the series key.
     """
     v = F.col("value")
     yearly = obs.groupBy(*keys, "year").agg(
@@ -187,8 +190,8 @@ def station_profile(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFra
         severity_level(pct).alias("severity"),
         "annual",
     )
-    runs = runs_and_extremes(obs, keys)
-    joined = null_safe_join(card, runs, list(keys), "left")
+    joined = null_safe_join(card, longest_null_run(obs, keys), list(keys), "left")
+    joined = null_safe_join(joined, extreme_dates(obs, keys), list(keys), "left")
     return joined.select(
         *keys,
         "first_date",

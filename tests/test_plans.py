@@ -116,3 +116,10 @@ def test_command_line_lists_runnable_jobs():
     found = jobs()
     assert {"annual_continuity", "monthly_missing", "report_run", "station_profile"} <= set(found)
     assert "run_reports" not in found and "normalize_export_to" not in found
+
+
+def test_extreme_dates_keep_values_not_days(spark):
+    from seriesqc.operators import profile as P
+
+    p = plan(P.extreme_dates(observation_rows(spark, data_dir("sf0.001"))))
+    assert "Window" not in p and not re.search(r"keys=\[[^\]]*obs_date", p)
