@@ -89,6 +89,16 @@ def set_days() -> F.Column:
     return total
 
 
+def _days_after(day: F.Column, words: Sequence[F.Column]) -> F.Column:
+    """How many bits of a year's ``words`` are set after ``day``, a day of the year from 0."""
+    total = F.lit(0)
+    for i, word in enumerate(words):
+        upto = day + 1 - 64 * i
+        left = F.call_function("shiftrightunsigned", word, F.greatest(upto, F.lit(0)).cast("int"))
+        total = total + F.when(upto < 64, F.bit_count(left)).otherwise(0)
+    return total
+
+
 def calendar_completeness(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Per series-year: share of the 365 or 366 calendar days without a valid value."""
     n = days_in_year("year")
@@ -221,24 +231,6 @@ def longest_interior_gap(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Da
     )
 
 
-def daily_counts(obs: DataFrame, keys: Sequence[str] = SERIES_KEY, dated_only: bool = True) -> DataFrame:
-    """Per series and real date: rows with a value and rows without, and the value range.
-
-    Repeated days of a heavily loaded station collapse here, map-side first,
-    so the ordered analysis that follows sees at most one row per series-day.
-    With ``dated_only=False`` the rows without a real date form one more group
-    per series (``obs_date`` null).
-    """
-    rows = obs.where(F.col("obs_date").isNotNull()) if dated_only else obs
-    return (
-        rows.groupBy(*keys, "obs_date")
-        .agg(
-            F.count("value").alias("n_valid"),
-            F.count_if(F.col("value").isNull()).alias("n_null"),
-            F.min("value").alias("v_lo"),
-            F.max("value").alias("v_hi"),
-        )
-    )
 def _with_series_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_h``, a 64-bit hash of the series key, used as the leading window and group key.
 
@@ -249,10 +241,41 @@ def _with_series_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_h", F.xxhash64(*keys))
 
 
-def _numbered_days(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    daily = _with_series_hash(daily_counts(obs, keys), keys)
-    w = Window.partitionBy("_h", *keys).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("_run", F.sum(F.when(F.col("n_valid") > 0, 1).otherwise(0)).over(w))
+def _numbered_nulls(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Null rows per series and date (``n_null``), with ``_run``, the number of dates up to then that hold a value.
+
+    Dates with a value are bits in one row per series-year, and only dates with
+    null rows have a row of their own.  So what is kept in memory and ordered
+    grows with the nulls and the series-years, not with all days.  The rows of
+    the years stay in the result, without a run, and keep every series present.
+    """
+    null_day = F.when(F.col("value").isNull(), F.col("obs_date"))
+    dated = obs.where(F.col("obs_date").isNotNull()).withColumn("_null_day", null_day)
+    days = dated.groupBy(*keys, "year", "_null_day").agg(
+        *day_bitmap_aggs(F.col("value").isNotNull(), "w"), F.count_if(F.col("value").isNull()).alias("n_null")
+    )
+    # The row of a year's valid days comes before the year's null days.
+    w = Window.partitionBy("_h", *keys).orderBy("year", "_null_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valid_year = F.when(F.col("_null_day").isNull(), F.struct("year", *_words()))
+    placed = _with_series_hash(days, keys).select(
+        "_h",
+        *keys,
+        "year",
+        "_null_day",
+        "n_null",
+        F.sum(set_days()).over(w).alias("_valid"),
+        F.last(valid_year, ignorenulls=True).over(w).alias("_year"),
+    )
+    later = _days_after(F.datediff("_null_day", year_start("year")), [F.col(f"_year.w{i}") for i in range(WORDS)])
+    run = F.col("_valid") - F.when(F.col("_year.year") == F.col("year"), later).otherwise(0)
+    return placed.select("_h", *keys, "_null_day", "n_null", F.when(F.col("_null_day").isNotNull(), run).alias("_run"))
+
+
+def _null_runs(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every null run, and one row with ``n_rows`` 0 for each series that has a value."""
+    return _numbered_nulls(obs, keys).groupBy("_h", *keys, "_run").agg(
+        F.min("_null_day").alias("run_start"), F.max("_null_day").alias("run_end"), F.sum("n_null").cast("long").alias("n_rows")
+    )
 
 
 def null_runs(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -262,104 +285,26 @@ def null_runs(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     value ends the current run and its own null rows open a new one, while a
     date holding only null rows extends the current run.  Numbering dates by
     the running count of dates that hold a value gives each run one id.  The
-    window runs over per-day counts, at most one row per series-day, and the
     grouping by run reuses the window's partitioning (no further shuffle).
     """
-    return (
-        _numbered_days(obs, keys)
-        .where(F.col("n_null") > 0)
-        .groupBy("_h", *keys, "_run")
-        .agg(
-            F.min("obs_date").alias("run_start"),
-            F.max("obs_date").alias("run_end"),
-            F.sum("n_null").cast("long").alias("n_rows"),
-        )
-        .drop("_h", "_run")
-    )
+    return _null_runs(obs, keys).where(F.col("n_rows") > 0).select(*keys, "run_start", "run_end", "n_rows")
 
 
-def runs_and_extremes(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series: its longest null run, the dates of its extreme values and whether it has a dated row.
-
-    Rows with an impossible date keep their series present (``has_dated`` is
-    false when they are all it has) but take no part in runs or extremes.
-    """
-    return runs_and_extremes_from_days(daily_counts(obs, keys, dated_only=False), keys)
-
-
-def runs_and_extremes_from_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`runs_and_extremes` from per-day counts (``obs_date``, ``n_valid``, ``n_null``, ``v_lo``, ``v_hi``).
+def longest_null_run(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Longest null run per series with a dated row; ``(0, null, null)`` when none.
 
-    The raw rows are only reduced with fixed-width hash aggregates.  The
-    running run number and the series' extreme values are windows over the
-    same partitioning and sort (one shuffle of per-day rows); the per-run
-    grouping that follows is a hash aggregate on that partitioning, and only
-    the final choice of the longest run (one row per run) is sorted.
+    Ties go to the earliest run.
     """
-    dated = F.col("obs_date").isNotNull()
-    series = Window.partitionBy("_h", *keys)
-    ordered = series.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    masked = _with_series_hash(daily, keys).select(
-        "_h",
-        *keys,
-        "obs_date",
-        F.when(dated, F.col("n_valid")).otherwise(0).alias("n_valid"),
-        F.when(dated, F.col("n_null")).otherwise(0).alias("n_null"),
-        F.when(dated, F.col("v_lo")).alias("v_lo"),
-        F.when(dated, F.col("v_hi")).alias("v_hi"),
-    )
-    days = masked.select(
-        "_h",
-        *keys,
-        "obs_date",
-        "n_null",
-        "v_lo",
-        "v_hi",
-        F.sum(F.when(F.col("n_valid") > 0, 1).otherwise(0)).over(ordered).alias("_run"),
-        F.min("v_lo").over(series).alias("_lo"),
-        F.max("v_hi").over(series).alias("_hi"),
-    )
-    has_null = F.col("n_null") > 0
-    per_run = days.groupBy("_h", *keys, "_run").agg(
-        F.sum("n_null").cast("long").alias("n_rows"),
-        F.min(F.when(has_null, F.col("obs_date"))).alias("run_start"),
-        F.max(F.when(has_null, F.col("obs_date"))).alias("run_end"),
-        F.min(F.when(F.col("v_lo") == F.col("_lo"), F.col("obs_date"))).alias("date_min"),
-        F.min(F.when(F.col("v_hi") == F.col("_hi"), F.col("obs_date"))).alias("date_max"),
-        F.max(F.col("obs_date").isNotNull()).alias("_has_date"),
-    )
-    best = per_run.groupBy("_h", *keys).agg(
-        F.min(
-            F.when(
-                F.col("n_rows") > 0,
-                F.struct((-F.col("n_rows")).alias("neg"), F.col("run_start").alias("s"), F.col("run_end").alias("e")),
-            )
-        ).alias("b"),
-        F.min("date_min").alias("date_min"),
-        F.min("date_max").alias("date_max"),
-        F.max(F.col("_has_date")).alias("has_dated"),
-    )
+    run = F.struct((-F.col("n_rows")).alias("neg"), F.col("run_start").alias("s"), F.col("run_end").alias("e"))
+    best = _null_runs(obs, keys).groupBy("_h", *keys).agg(F.min(F.when(F.col("n_rows") > 0, run)).alias("b"))
     return best.select(
         *keys,
         F.coalesce(-F.col("b.neg"), F.lit(0)).cast("long").alias("run_length"),
         F.col("b.s").alias("run_start"),
         F.col("b.e").alias("run_end"),
-        "date_min",
-        "date_max",
-        "has_dated",
     )
 
 
-def longest_null_run(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Longest null run per series with a dated row; ``(0, null, null)`` when none.
-
-    Ties go to the earliest run.  Series without null rows keep a row because
-    the aggregation runs over all dated days, not only the null ones.
-    """
-    runs = runs_and_extremes(obs, keys).where(F.col("has_dated"))
-    return runs.select(*keys, "run_length", "run_start", "run_end")
-
-
 def gap_alerts(
     obs: DataFrame, run_threshold: int = 7, gap_threshold: int = 10, keys: Sequence[str] = SERIES_KEY
 ) -> DataFrame:

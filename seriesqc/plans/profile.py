@@ -59,7 +59,7 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str, selection: Sele
     and the monthly percentages into sums, and per series both give the
     quality figures and the worst year.  So quality and calendar continuity
     come from one scan and one chain of aggregations; the null run has its own
-    per-day plan.
+    plan.
     """
     obs = observation_rows(spark, data_dir, selection)
     keys = list(SERIES_KEY)

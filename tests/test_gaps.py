@@ -144,3 +144,12 @@ def test_series_with_only_impossible_dates(spark):
     assert ext == {"A": (None, None), "B": (None, None)}
     card = {r.station_name: (r.run_length, r.n_total, r.v_max) for r in P.station_profile(obs).collect()}
     assert card == {"A": (0, 2, 3.0), "B": (1, 1, None)}
+
+
+def test_days_with_a_value_are_not_ordered_one_by_one(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(800)]
+    obs = series_rows(spark, [_ if i in (63, 64, 365, 366, 367) else 1.0 for i in range(800)], dates=days)
+    # A row for each of the three years and for each null day.
+    assert G._numbered_nulls(obs, ["station_name"]).count() == 3 + 5
+    found = sorted((r.run_start, r.run_end, r.n_rows) for r in G.null_runs(obs).collect())
+    assert found == [(days[63], days[64], 2), (days[365], days[367], 3)]
