@@ -219,3 +219,16 @@ def test_reports_write_the_same_tables_as_the_single_jobs(spark, tmp_path):
         found = spark.read.parquet(str(tmp_path / name)).select(*[F.col(c).cast(t) for c, t in expected.dtypes])
         assert found.count() == expected.count() > 0
         assert found.exceptAll(expected).isEmpty()
+
+
+def test_ranges_take_their_part_of_each_block_of_names(spark, monkeypatch):
+    monkeypatch.setattr(Q, "NAMES_TOGETHER", 3)
+    monkeypatch.setattr(Q, "NAMES_PER_TASK", 10)
+    names = [f"N{i:02d}" for i in range(20)]
+    ranges = {1: ("N00", "N19"), 2: ("N02", "N03"), 3: ("N05a", "N08"), 4: ("N19", "Z"), 5: ("A", "B"), 6: ("N12", "N03")}
+    rows = [(i, "-".join(ends), "2000", "RR") for i, ends in ranges.items()]
+    requests = spark.createDataFrame(rows, "request_id long, station string, years string, variable string")
+    resolved = Q.resolve_requests(requests, spark.createDataFrame([(n,) for n in names], "name string"))
+    found = sorted((r.request_id, r.station_name) for r in resolved.collect())
+    assert found == sorted((i, n) for i, ends in ranges.items() for n in names if min(ends) <= n <= max(ends))
+    assert resolved.rdd.getNumPartitions() > 3
