@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from seriesqc.functions import year_start
 
 SEASON_DATES = ("onset_early", "onset_late", "end_early", "end_late")
+#: Years that are worked out at once, which bounds the memory of a Python worker.
+YEARS_TOGETHER = 250
 
 
 def rainy_seasons(
@@ -37,9 +39,9 @@ def rainy_seasons(
     ``onset_amount`` for the other two.  So do the days after 31 December.  A
     date is null if no day qualifies.
     """
+    together = YEARS_TOGETHER
 
-    @F.pandas_udf("array<int>")
-    def season_days(days: pd.Series, amounts: pd.Series, periods: pd.Series) -> pd.Series:
+    def found_days(days: pd.Series, amounts: pd.Series, periods: pd.Series) -> list[np.ndarray]:
         rows = np.repeat(np.arange(len(days)), days.map(len))
         width = 366 + max(onset_days, onset_followed + 1, end_followed + 1)
         rain = np.full((len(days), width), np.nan)
@@ -69,7 +71,14 @@ def rainy_seasons(
             dried = within(spells, 1, max(onset_followed - longest_dry, 0)) > 0
             found[onset] = first(is_wet[:, :366] & (total >= onset_amount) & ~dried, 0)
             found[end] = first(within(is_wet, 1, end_followed) == 0, 1)
-        return pd.Series(list(np.stack([found[i] for i in range(4)], axis=1).astype("int32")))
+        return list(np.stack([found[i] for i in range(4)], axis=1).astype("int32"))
+
+    @F.pandas_udf("array<int>")
+    def season_days(days: pd.Series, amounts: pd.Series, periods: pd.Series) -> pd.Series:
+        found = []
+        for i in range(0, len(days), together):
+            found += found_days(*(column.iloc[i : i + together] for column in (days, amounts, periods)))
+        return pd.Series(found, dtype=object)
 
     new_year = year_start("year")
     rain = daily.where(F.col("parameter") == element).withColumn("year", F.year("obs_date"))

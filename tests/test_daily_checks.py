@@ -117,3 +117,13 @@ def test_seasons_match_trying_each_day(spark, longest_dry):
         expected[station, year] = (early[0], late[0], early[1], late[1])
     assert {(r.gh_id, r.year): tuple(r)[2:] for r in found} == expected
     assert rainy_seasons(spark.createDataFrame([], DAILY)).count() == 0
+
+
+def test_seasons_are_worked_out_a_few_years_at_a_time(spark, monkeypatch):
+    from seriesqc.operators import seasons
+
+    rain = [(f"s{i}", "RR", dt.date(2020, 5, 1) + dt.timedelta(i + k), 15.0) for i in range(20) for k in range(0, 60, 4)]
+    daily = spark.createDataFrame(rain, DAILY).coalesce(1)
+    whole = sorted(map(tuple, rainy_seasons(daily).collect()))
+    monkeypatch.setattr(seasons, "YEARS_TOGETHER", 3)
+    assert sorted(map(tuple, rainy_seasons(daily).collect())) == whole and len(whole) == 20
