@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -232,3 +233,26 @@ def test_ranges_take_their_part_of_each_block_of_names(spark, monkeypatch):
     found = sorted((r.request_id, r.station_name) for r in resolved.collect())
     assert found == sorted((i, n) for i, ends in ranges.items() for n in names if min(ends) <= n <= max(ends))
     assert resolved.rdd.getNumPartitions() > 3
+
+
+def _groups_stations_of_requests(df, capsys):
+    """Whether the plan groups rows by request and station, of which there may be very many."""
+    capsys.readouterr()
+    df.explain()
+    return re.search(r"keys?=\[request_id#\w+, station_name#", capsys.readouterr().out) is not None
+
+
+def _two_stations(spark):
+    """Observations of two stations over three years, and four requests resolved on them."""
+    rows = [("1S", "A", "RR", y, 1, d, None if d == 1 else 2.0) for y in (2019, 2020, 2021) for d in (1, 2)]
+    obs = observations(export_rows(spark, [*rows, ("2S", "B", "RR", 2020, 2, 3, None)]))
+    asked = [(1, "A-B", "2020-2021"), (2, "A,B,C", "2021"), (3, "B", "2019"), (4, "A", "2019-2021")]
+    requests = spark.createDataFrame([(i, s, y, "RR") for i, s, y in asked], "request_id long, station string, years string, variable string")
+    return obs, requests, Q.resolve_requests(requests, Q.present_names(obs)).checkpoint()
+
+
+def test_row_counts_need_no_group_for_each_station(spark, capsys):
+    obs, requests, resolved = _two_stations(spark)
+    counts = Q.request_row_counts(resolved, obs, requests)
+    assert {tuple(r) for r in counts.collect()} == {(1, 5, 3, 2), (2, 2, 1, 1), (3, 0, 0, 0), (4, 6, 3, 1)}
+    assert not _groups_stations_of_requests(counts, capsys)
