@@ -256,3 +256,12 @@ def test_row_counts_need_no_group_for_each_station(spark, capsys):
     counts = Q.request_row_counts(resolved, obs, requests)
     assert {tuple(r) for r in counts.collect()} == {(1, 5, 3, 2), (2, 2, 1, 1), (3, 0, 0, 0), (4, 6, 3, 1)}
     assert not _groups_stations_of_requests(counts, capsys)
+
+
+def test_missing_matrix_lays_out_months_before_requests_copy_them(spark, capsys):
+    obs, _, resolved = _two_stations(spark)
+    matrix = Q.report_missing_matrix(resolved, obs)
+    found = {(r.request_id, r.station_name, r.year): (r.january, r.february) for r in matrix.collect()}
+    years = [(1, 2020), (1, 2021), (2, 2021), (4, 2019), (4, 2020), (4, 2021)]
+    assert found == {(i, "A", y): (0.5, None) for i, y in years} | {(1, "B", 2020): (None, 1.0)}
+    assert not _groups_stations_of_requests(matrix, capsys)
