@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import re
@@ -265,3 +266,15 @@ def test_missing_matrix_lays_out_months_before_requests_copy_them(spark, capsys)
     years = [(1, 2020), (1, 2021), (2, 2021), (4, 2019), (4, 2020), (4, 2021)]
     assert found == {(i, "A", y): (0.5, None) for i, y in years} | {(1, "B", 2020): (None, 1.0)}
     assert not _groups_stations_of_requests(matrix, capsys)
+
+
+def test_station_summary_needs_no_group_for_each_request_and_station(spark, capsys):
+    obs, _, resolved = _two_stations(spark)
+    register = spark.createDataFrame([("1S", 1.5, 12.5)], "gh_id string, lon double, lat double")
+    summary = Q.report_station_summary(resolved, obs, register)
+    day = lambda year: dt.date(year, 1, 2)
+    assert {tuple(r) for r in summary.collect()} == {
+        (1, "A", 1.5, 12.5, 0.5, day(2020), day(2021)), (1, "B", None, None, 1.0, None, None),
+        (2, "A", 1.5, 12.5, 0.5, day(2021), day(2021)), (4, "A", 1.5, 12.5, 0.5, day(2019), day(2021)),
+    }
+    assert not _groups_stations_of_requests(summary, capsys)
