@@ -278,3 +278,12 @@ def test_station_summary_needs_no_group_for_each_request_and_station(spark, caps
         (2, "A", 1.5, 12.5, 0.5, day(2021), day(2021)), (4, "A", 1.5, 12.5, 0.5, day(2019), day(2021)),
     }
     assert not _groups_stations_of_requests(summary, capsys)
+
+
+def test_unmatched_stations_need_no_group_for_each_request_and_station(spark, capsys):
+    obs, _, resolved = _two_stations(spark)
+    unmatched = Q.request_unmatched_stations(resolved, obs)
+    assert {tuple(r) for r in unmatched.collect()} == {
+        (2, "B", "no_rows_in_selection"), (2, "C", "unknown_station"), (3, "B", "no_rows_in_selection"),
+    }
+    assert not _groups_stations_of_requests(unmatched, capsys)
