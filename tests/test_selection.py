@@ -287,3 +287,11 @@ def test_unmatched_stations_need_no_group_for_each_request_and_station(spark, ca
         (2, "B", "no_rows_in_selection"), (2, "C", "unknown_station"), (3, "B", "no_rows_in_selection"),
     }
     assert not _groups_stations_of_requests(unmatched, capsys)
+
+
+def test_report_tables_have_few_files_for_many_requests(spark, tmp_path):
+    continuity = report.run_reports(spark, data_dir("sf0.001"), str(tmp_path))
+    assert dict(continuity.dtypes)["request_id"] == "bigint"
+    for name in ("station_summary", "missing_matrix", "continuity"):
+        table = spark.read.parquet(str(tmp_path / name))
+        assert len(table.inputFiles()) < table.select("request_id").distinct().count()
