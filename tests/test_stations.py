@@ -103,3 +103,14 @@ def test_close_names_match_all_pairs(spark):
     for row in close_names(*frames).select("station_name", "suggestion", F.col("distance")).collect():
         result[row.station_name].add((row.suggestion, row.distance))
     assert result == expected
+
+
+def test_overlapping_years_of_a_selection_are_cut_before_months_are_joined(spark, capsys):
+    monthly = months_frame(spark, [("a", year, 1, 0) for year in range(2000, 2010)])
+    spans = [(2001, 2004), (2003, 2006), (2002, 2003), (2001, 2004), (2008, 2008), (2009, 2007)]
+    selections = spark.createDataFrame([(1, "a", "RR", *span) for span in spans], "request_id long, station_name string, variable string, year_from int, year_to int")
+    months = selected_months(monthly, selections)
+    assert sorted(r.year for r in months.collect()) == [2001, 2002, 2003, 2004, 2005, 2006, 2008]
+    capsys.readouterr()
+    months.explain()
+    assert "Aggregate" not in capsys.readouterr().out
