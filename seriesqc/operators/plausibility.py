@@ -49,6 +49,20 @@ def _out_of_order(value: Column) -> Column:
     return group.isNotNull() & (F.coalesce(before > value, F.lit(False)) | F.coalesce(after < value, F.lit(False)))
 
 
+def _is_stuck(day: Column, max_same: int) -> Column:
+    """Whether the day is one of more than ``max_same`` days in a row with the same value.
+
+    Then ``max_same`` rows of the value that reach from before or at the day to at
+    or after it are as many days apart.  So one order of the rows is enough.
+    """
+    same = Window.partitionBy("gh_id", "parameter", "value").orderBy("obs_date")
+    spans = [
+        F.datediff(F.lead(day, max_same - before).over(same), F.lag(day, before).over(same)) == max_same
+        for before in range(max_same + 1)
+    ]
+    return reduce(or_, [F.coalesce(span, F.lit(False)) for span in spans])
+
+
 def judged_values(daily: DataFrame, codes: DataFrame, max_same: int = 7) -> DataFrame:
     """The daily values with ``kinds``: the doubts that apply to each, none for a plausible value.
 
@@ -59,11 +73,8 @@ def judged_values(daily: DataFrame, codes: DataFrame, max_same: int = 7) -> Data
     """
     units = codes.groupBy("el_abbreviation").agg(F.min("unit").alias("unit"))
     value = F.col("value")
-    series = Window.partitionBy("gh_id", "parameter", "value")
-    # Days in a row have the same distance from their number in the series.
-    runs = daily.withColumn("_run", F.date_sub("obs_date", F.row_number().over(series.orderBy("obs_date"))))
-    same = F.count(F.lit(1)).over(Window.partitionBy("gh_id", "parameter", "value", "_run"))
-    checked = runs.withColumn("_stuck", (value != 0) & (same > max_same)).withColumn("_order", _out_of_order(value))
+    stuck = (value != 0) & _is_stuck(F.col("obs_date"), max_same)
+    checked = daily.withColumn("_stuck", stuck).withColumn("_order", _out_of_order(value))
     checked = checked.join(bounded_broadcast(units, 100_000), checked["parameter"] == units["el_abbreviation"], "left")
     doubts = {"range": _out_of_range(F.col("unit"), value), "order": F.col("_order"), "stuck": F.col("_stuck")}
     kinds = F.array_compact(F.array(*[F.when(applies, F.lit(kind)) for kind, applies in doubts.items()]))

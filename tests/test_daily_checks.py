@@ -127,3 +127,18 @@ def test_seasons_are_worked_out_a_few_years_at_a_time(spark, monkeypatch):
     whole = sorted(map(tuple, rainy_seasons(daily).collect()))
     monkeypatch.setattr(seasons, "YEARS_TOGETHER", 3)
     assert sorted(map(tuple, rainy_seasons(daily).collect())) == whole and len(whole) == 20
+
+
+def test_stuck_values_are_found_in_one_order_of_the_rows(spark, capsys):
+    codes = spark.createDataFrame([("TX", "°C")], "el_abbreviation string, unit string")
+    start = dt.date(2021, 12, 20)
+    # Eight days in a row, seven in a row, and fourteen with a day missing in the middle.
+    runs = {"8": range(8), "7": range(7), "7+7": [i for i in range(15) if i != 7], "20": range(20)}
+    rows = [(name, "TX", start + dt.timedelta(i), 4.5) for name, days in runs.items() for i in days]
+    judged = judged_values(spark.createDataFrame(rows, "gh_id string, parameter string, obs_date date, value double"), codes)
+    stuck = [r.gh_id for r in judged.where("array_contains(kinds, 'stuck')").collect()]
+    assert {name: stuck.count(name) for name in runs} == {"8": 8, "7": 0, "7+7": 0, "20": 20}
+    capsys.readouterr()
+    judged.explain()
+    # One order for values that never change, one for elements of the same day.
+    assert capsys.readouterr().out.count("Sort [gh_id#") == 2
