@@ -231,6 +231,10 @@ def longest_interior_gap(obs: DataFrame, keys: Sequence[str] = SERIES_KEY) -> Da
     )
 
 
+#: Least number of parts that all series are dealt into before their days are put in order.
+SERIES_PARTS = 64
+
+
 def _with_series_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_h``, a 64-bit hash of the series key, used as the leading window and group key.
 
@@ -241,6 +245,16 @@ def _with_series_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_h", F.xxhash64(*keys))
 
 
+def _dealt_by_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whole series in ``spark.sql.shuffle.partitions`` tasks, which Spark doesn't put together again.
+
+    Spark merges small partitions by their compressed size.  Rows that compress
+    well then take many times that size in the task that orders them.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(parts, SERIES_PARTS), "_h", *keys)
+
+
 def _numbered_nulls(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Null rows per series and date (``n_null``), with ``_run``, the number of dates up to then that hold a value.
 
@@ -254,20 +268,25 @@ def _numbered_nulls(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     days = dated.groupBy(*keys, "year", "_null_day").agg(
         *day_bitmap_aggs(F.col("value").isNotNull(), "w"), F.count_if(F.col("value").isNull()).alias("n_null")
     )
+    # A null day has no bitmap, so its row is short.
+    valid_year = F.when(F.col("_null_day").isNull(), F.struct("year", *_words()))
+    valid_days = F.when(F.col("_null_day").isNull(), set_days())
+    days = _with_series_hash(days, keys).select(
+        "_h", *keys, "year", "_null_day", "n_null", valid_days.alias("_days"), valid_year.alias("_valid_year")
+    )
     # The row of a year's valid days comes before the year's null days.
     w = Window.partitionBy("_h", *keys).orderBy("year", "_null_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    valid_year = F.when(F.col("_null_day").isNull(), F.struct("year", *_words()))
-    placed = _with_series_hash(days, keys).select(
+    placed = _dealt_by_series(days, keys).select(
         "_h",
         *keys,
         "year",
         "_null_day",
         "n_null",
-        F.sum(set_days()).over(w).alias("_valid"),
-        F.last(valid_year, ignorenulls=True).over(w).alias("_year"),
+        F.sum("_days").over(w).alias("_valid"),
+        F.last("_valid_year", ignorenulls=True).over(w).alias("_year"),
     )
     later = _days_after(F.datediff("_null_day", year_start("year")), [F.col(f"_year.w{i}") for i in range(WORDS)])
-    run = F.col("_valid") - F.when(F.col("_year.year") == F.col("year"), later).otherwise(0)
+    run = F.coalesce("_valid", F.lit(0)) - F.when(F.col("_year.year") == F.col("year"), later).otherwise(0)
     return placed.select("_h", *keys, "_null_day", "n_null", F.when(F.col("_null_day").isNotNull(), run).alias("_run"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from seriesqc.operators import gaps as G
 from tests.builders import d, export_rows, series_rows
 from seriesqc.operators.observations import observations
@@ -153,3 +155,12 @@ def test_days_with_a_value_are_not_ordered_one_by_one(spark):
     assert G._numbered_nulls(obs, ["station_name"]).count() == 3 + 5
     found = sorted((r.run_start, r.run_end, r.n_rows) for r in G.null_runs(obs).collect())
     assert found == [(days[63], days[64], 2), (days[365], days[367], 3)]
+
+
+def test_series_are_ordered_in_many_tasks(spark):
+    rows = [(f"{i}S", f"S{i}", "RR", 2021, 1, day, v) for i in range(60) for day, v in ((1, None), (2, 1.0))]
+    runs = G._numbered_nulls(observations(export_rows(spark, rows)), ["station_name"])
+    tasks = runs.select("station_name", F.spark_partition_id().alias("task")).distinct()
+    # Small partitions aren't merged, and no series is split.
+    assert tasks.select("task").distinct().count() > 20
+    assert tasks.count() == 60
