@@ -12,20 +12,21 @@ from seriesqc.operators.requests import requested_series, select_years
 
 
 def days_by_arrival(obs: DataFrame, since) -> DataFrame:
-    """Per series-year: the days that first had a value at one load time, as a bitmap.
+    """Per series-year: the days with a value that was loaded at one time, as a bitmap.
 
-    Everything loaded up to ``since`` shares one row, so only later days add
-    rows.  ``first_row`` is the earliest load time of any row in the bitmap.
-    Rows without a load time count as loaded after all others.
+    Everything loaded up to ``since`` shares one row, so only later loads add
+    rows, and no day has a row of its own.  A day whose value was loaded again
+    is in the bitmap of each of its loads.  ``first_row`` is the earliest load
+    time of any row in the bitmap; rows without a valid value share one row in
+    which ``arrived`` is null.  Rows without a load time count as loaded after
+    all others.
     """
     never = F.lit("9999-12-31").cast("timestamp_ntz")
     loaded = F.greatest(F.coalesce("loaded_at", never), F.lit(since).cast("timestamp_ntz"))
     valid = F.col("value").isNotNull() & F.col("obs_date").isNotNull()
-    days = obs.withColumn("_loaded", loaded).groupBy("station_name", "parameter", "year", "obs_date").agg(
-        F.min("_loaded").alias("first_row"), F.min(F.when(valid, F.col("_loaded"))).alias("arrived")
-    )
-    return days.groupBy("station_name", "parameter", "year", "arrived").agg(
-        F.min("first_row").alias("first_row"), *day_bitmap_aggs(F.col("arrived").isNotNull(), "w")
+    rows = obs.withColumn("_loaded", loaded).withColumn("arrived", F.when(valid, F.col("_loaded")))
+    return rows.groupBy("station_name", "parameter", "year", "arrived").agg(
+        F.min("_loaded").alias("first_row"), *day_bitmap_aggs(F.col("arrived").isNotNull(), "w")
     )
 
 

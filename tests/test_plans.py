@@ -6,6 +6,7 @@ import re
 
 from seriesqc.operators import completeness as C
 from seriesqc.operators import gaps as G
+from seriesqc.operators.revisions import days_by_arrival
 from seriesqc.operators.selection import filter_selection
 from seriesqc.plans.common import observation_rows
 from tests.conftest import data_dir
@@ -55,6 +56,12 @@ def test_null_runs_window_is_partitioned_by_series(spark):
     assert "EvalPython" not in p
 
 
+def test_arrivals_keep_no_row_per_day(spark):
+    p = plan(days_by_arrival(observation_rows(spark, data_dir("sf0.001")), "2024-01-01"))
+    assert exchanges(p) == 1
+    assert all("obs_date" not in keys for keys in re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", p))
+
+
 def test_decoder_runs_without_package_on_worker_path(tmp_path):
     """Workers receive the bitmap decoder by value, so jobs run from any folder."""
     import os
