@@ -60,6 +60,8 @@ def _states(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
         changes = changes.where(F.col("batch_id") > upto)
         states = folded.unionByName(changes.drop("batch_id", "attempt"))
     newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is None and upto >= 0:  # nothing came in since, and the folded table has one state per day
+        return folded, upto
     return merge_day_states(states), upto if newest is None else newest
 
 

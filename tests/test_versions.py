@@ -84,3 +84,18 @@ def test_current_values_don_t_depend_on_batches_and_restarts(spark, tmp_path, se
     changes.where(F.col("batch_id") == last).drop("batch_id", "attempt").write.parquet(f"{table}/changes/batch_id={last}/attempt=again")
     found = {(r.gh_id, r.parameter, r.obs_date): (r.value, r.loaded_at) for r in current_table(spark, table).collect()}
     assert found == {key: (value, loaded) for key, (_, loaded, _, value) in expected.items()}
+
+
+def test_a_folded_table_is_read_as_it_is(spark, tmp_path):
+    landing, table, progress = (str(tmp_path / n) for n in ("landing", "table", "progress"))
+    for value in (1.0, 2.0):
+        row = ("1S", "A", "RR", 2020, 1, 1, value, dt.datetime(2024, 1, int(value)))
+        spark.createDataFrame([row], EXPORT_SCHEMA).write.mode("append").parquet(landing)
+        run_current_stream(spark, landing, table, progress)
+        merged = current_table(spark, table)
+        assert [r.value for r in merged.collect()] == [value]
+        fold_current_table(spark, table)
+    folded = current_table(spark, table)
+    assert [r.value for r in folded.collect()] == [2.0]
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan(merged) and "Aggregate" not in plan(folded)
